@@ -69,3 +69,16 @@ def first_row_names(lines: DataFrame) -> DataFrame:
         .groupBy("learner_id")
         .agg(first_row_value("learner_name").alias("learner_name"))
     )
+
+
+def upload_rollup(lines: DataFrame) -> DataFrame:
+    """One scoring row per uploaded learner, before categories are cleaned.
+
+    ``lines`` needs learner_id, learner_name, activity_id, the category
+    columns, days_on_platform and registration_ts. The learner's name and
+    registration are the first non-null values in input order.
+    """
+    return learner_rollup(
+        lines, CATEGORY_COLUMNS,
+        extra=[first_non_null("learner_name").alias("learner_name"),
+               first_non_null("registration_ts").alias("registration_ts")])
