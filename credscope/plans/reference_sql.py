@@ -454,3 +454,46 @@ SELECT scorer, 0 AS point, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS
 UNION ALL
 SELECT k.scorer, CAST(row_number() OVER (PARTITION BY k.scorer ORDER BY p DESC) AS INTEGER),
   p, fps / nullif(nneg, 0), tps / nullif(npos, 0) FROM k JOIN tot ON k.scorer = tot.scorer"""
+
+_CLEANED_TEXT = (
+    "learner_id", "learner_type", "activity_id", "activity_title", "activity_duration",
+    "delivery_type", "learning_source", "state", "age", "registration_date", "completion_date",
+    "last_accessed_date", "source", "transcript_status", "transcript_type", "activity_status",
+    "referrer_source", "college", "percent_complete", "enrollment_date",
+)
+
+CLEAN_TRANSCRIPT_EXPORTS_SQL = f"""WITH c0 AS (
+  SELECT *, {_iso_parts(_iso_normal(_nt('completion_date')))} AS cp,
+    {_iso_parts(_iso_normal(_nt('last_accessed_date')))} AS lp,
+    {_day_first(_nt('registration_date'))} AS reg FROM transcript_rows),
+c1 AS (SELECT *, coalesce({_iso_from_parts('lp')}, {_iso_from_parts('cp')}) AS last_activity_date FROM c0),
+c2 AS (SELECT *, {_days('reg', 'last_activity_date')} AS diff FROM c1)
+SELECT source_file, line_no, {', '.join(_CLEANED_TEXT)}, last_activity_date,
+  CASE WHEN diff >= 0 THEN diff END AS time_on_platform_days FROM c2"""
+
+ENCODE_UPLOAD_CATEGORIES_SQL = f"""WITH {_LEARNERS}, {_UPLOADS},
+codes AS ({' UNION ALL '.join(
+    f"SELECT '{c}' AS feature, value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code "
+    f"FROM (SELECT DISTINCT {c} AS value FROM learners)" for c in _CATS)}),
+long AS ({' UNION ALL '.join(
+    f"SELECT learner_id, '{c}' AS feature, {c} AS value FROM uploads" for c in _CATS)})
+SELECT l.learner_id, l.feature, l.value, coalesce(c.code, 0) AS code, c.code IS NOT NULL AS seen
+FROM long l LEFT JOIN codes c ON l.feature = c.feature AND l.value = c.value"""
+
+CATEGORY_CODES_SQL = f"""WITH {_LEARNERS}
+{' UNION ALL '.join(
+    f"SELECT '{c}' AS feature, value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code "
+    f"FROM (SELECT DISTINCT {c} AS value FROM learners)" for c in _CATS)}"""
+
+UNSEEN_CATEGORY_VALUES_SQL = ENCODE_UPLOAD_CATEGORIES_SQL.replace(
+    "SELECT l.learner_id, l.feature, l.value, coalesce(c.code, 0) AS code, c.code IS NOT NULL AS seen",
+    "SELECT l.feature, l.value, count(*) AS learners") + " WHERE c.code IS NULL GROUP BY l.feature, l.value"
+
+FEATURE_VECTORS_SQL = f"""WITH {_LEARNERS},
+codes AS ({' UNION ALL '.join(
+    f"SELECT '{c}' AS feature, value, row_number() OVER (ORDER BY value) - 1 AS code "
+    f"FROM (SELECT DISTINCT {c} AS value FROM learners)" for c in _CATS)})
+SELECT l.learner_id, [CAST(l.total_courses AS DOUBLE), l.time_on_platform,
+  {', '.join(f"CAST((SELECT code FROM codes WHERE feature = '{c}' AND value = l.{c}) AS DOUBLE)" for c in _CATS)}]
+  AS features, l.earned_credential AS label
+FROM learners l"""
