@@ -122,13 +122,11 @@ def approx_days_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return median_report(features, "max_days", approx_median(features, "max_days"))
 
 
-def validate_files(files: DataFrame, transcripts: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Per delivered file: rows received, declared count check, missing required headers."""
-    counts = (
-        transcripts.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("file_kind", F.lit("transcript"))
-        .unionByName(uploads.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
-                     .withColumn("file_kind", F.lit("upload"))))
+def validation_from_counts(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per delivered file: rows received, declared count check, missing required headers.
+
+    ``counts`` holds (source_file, file_kind, n) for the lines received.
+    """
     required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])
     actual = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return files.join(counts, ["source_file", "file_kind"], "left").select(
@@ -139,6 +137,16 @@ def validate_files(files: DataFrame, transcripts: DataFrame, uploads: DataFrame)
         (~F.array_contains(F.col("header"), F.lit(ID_HEADER))).alias("rejected"))
 
 
+def validate_files(files: DataFrame, transcripts: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Validates delivered files against the transcript and upload lines received."""
+    counts = (
+        transcripts.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("file_kind", F.lit("transcript"))
+        .unionByName(uploads.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+                     .withColumn("file_kind", F.lit("upload"))))
+    return validation_from_counts(files, counts)
+
+
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks every delivered file before loading."""
     return validate_files(

@@ -25,7 +25,7 @@ from credscope.operators.sampling import (
     stratified_split,
 )
 from credscope.plans.preparation import prepare_learner_table
-from credscope.session import checkpoint_dir, materialize
+from credscope.session import materialize, scratch_dir
 
 INTEGER_FEATURES = tuple(f for f in FEATURE_ORDER if f != "time_on_platform")
 DIAGNOSED_FEATURE = "delivery_type"
@@ -40,17 +40,6 @@ class Prepared:
     vectors: DataFrame
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A folder for intermediate artefacts on shared storage.
-
-    It lies under the session's checkpoint folder, or under the warehouse
-    folder when no checkpoint folder is configured.
-    """
-    probe = spark.range(1)
-    base = checkpoint_dir(probe) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/credscope/{name}"
-
-
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     learners = materialize(prepare_learner_table(spark, data_dir))
     codes = materialize(fit_category_codes(learners))

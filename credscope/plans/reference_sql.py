@@ -497,3 +497,7 @@ SELECT l.learner_id, [CAST(l.total_courses AS DOUBLE), l.time_on_platform,
   {', '.join(f"CAST((SELECT code FROM codes WHERE feature = '{c}' AND value = l.{c}) AS DOUBLE)" for c in _CATS)}]
   AS features, l.earned_credential AS label
 FROM learners l"""
+
+CREDENTIAL_LABELS_SQL = f"""WITH {_LINES}, {_HOLDERS}, {_FEATURES}
+SELECT f.learner_id, CAST(CASE WHEN h.learner_id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS earned_credential
+FROM features f LEFT JOIN holders h ON f.learner_id = h.learner_id"""

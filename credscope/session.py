@@ -45,3 +45,13 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if small.count() <= limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def scratch_dir(spark, name: str) -> str:
+    """A folder for intermediate artefacts on shared storage.
+
+    It lies under the session's checkpoint folder, or under the warehouse
+    folder when no checkpoint folder is configured.
+    """
+    base = checkpoint_dir(spark.range(1)) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/credscope/{name}"
