@@ -48,13 +48,15 @@ def null_token(c: Column | str) -> Column:
 def day_first_timestamp(c: Column | str) -> Column:
     """``d-M-yyyy`` text as the instant of 00:00 UTC on that day; other text is null.
 
-    Impossible dates such as 31-02-2025 give null. The zone is spelled out in
-    the parsed text, so the result does not depend on the session time zone.
+    Impossible dates such as 31-02-2025 give null. The zone is given
+    explicitly, so the result does not depend on the session time zone.
     """
     c = null_token(c)
+    parts = F.split(c, "-")
     return F.when(
         c.rlike(DAY_FIRST_PATTERN) & ~c.endswith("-0000"),
-        F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit("d-M-yyyy XXX")),
+        F.try_make_timestamp(parts[2].cast("int"), parts[1].cast("int"), parts[0].cast("int"),
+                             F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"), F.lit("UTC")),
     )
 
 
@@ -68,30 +70,45 @@ def _expand_compact(c: Column) -> Column:
     )
 
 
+def normalised_instant_text(c: Column | str) -> Column:
+    """Null tokens removed and the compact or slashed forms expanded to ISO-8601."""
+    c = null_token(c)
+    return F.when(F.substring(c, 5, 1) == "-", c).otherwise(_expand_compact(c))
+
+
+def instant_from_normalised(n: Column | str) -> Column:
+    """The UTC instant of text already passed through ``normalised_instant_text``.
+
+    One regular expression validates the whole form; the fields then sit at
+    fixed positions, so they are cut out with ``substring``.
+    """
+    n = _col(n)
+    has_time = F.substring(n, 11, 1).isin("T", " ")
+    clock = F.when(has_time, F.substring(n, 12, 5)).otherwise(F.lit("00:00"))
+    seconds = F.when(has_time & (F.substring(n, 17, 1) == ":"), F.substring(n, 18, 2)).otherwise(
+        F.lit("00"))
+    fraction = F.when(has_time & (F.substring(n, 20, 1) == "."),
+                      F.rpad(F.substring(F.regexp_extract(n, r"^.{20}([0-9]+)", 1), 1, 6), 6, "0")
+                      ).otherwise(F.lit("000000"))
+    tail = F.substring(n, -6, 6)
+    zone = (F.when(n.endswith("Z"), F.lit("+00:00"))
+            .when(F.substring(tail, 1, 1).isin("+", "-") & (F.substring(tail, 4, 1) == ":"), tail)
+            .otherwise(F.lit("+00:00")))
+    canonical = F.concat(F.substring(n, 1, 10), F.lit(" "), clock, F.lit(":"), seconds, F.lit("."),
+                         fraction, zone)
+    # The canonical text always carries its offset, so the cast is zone-independent.
+    return F.when(n.rlike(ISO_PATTERN) & ~n.startswith("0000"), canonical.try_cast("timestamp"))
+
+
 def iso_instant(c: Column | str) -> Column:
     """ISO-8601 text (or a compact / slashed variant) as a UTC instant.
 
     Text without a zone is read as UTC. A bare time, year 0000, impossible
-    dates and words give null.
+    dates and words give null. For whole tables prefer
+    ``credscope.operators.cleaning.parse_fields``, which normalises each
+    column once in its own projection.
     """
-    c = _expand_compact(null_token(c))
-
-    def grp(i: int, default: str) -> Column:
-        g = F.regexp_extract(c, ISO_PATTERN, i)
-        return F.when(g == "", F.lit(default)).otherwise(g)
-
-    fraction = F.rpad(F.substring(F.regexp_extract(c, ISO_PATTERN, 7), 1, 6), 6, "0")
-    zone = F.regexp_extract(c, ISO_PATTERN, 8)
-    zone = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    canonical = F.concat(
-        grp(1, "0000"), F.lit("-"), grp(2, "01"), F.lit("-"), grp(3, "01"), F.lit(" "),
-        grp(4, "00"), F.lit(":"), grp(5, "00"), F.lit(":"), grp(6, "00"), F.lit("."),
-        fraction, F.lit(" "), zone,
-    )
-    return F.when(
-        c.rlike(ISO_PATTERN) & ~c.startswith("0000"),
-        F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS XXX")),
-    )
+    return instant_from_normalised(normalised_instant_text(c))
 
 
 def to_number(c: Column | str) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credscope.functions.text import (
-    day_first_timestamp, iso_instant, null_token, to_number, whole_days_between,
+    day_first_timestamp, instant_from_normalised, normalised_instant_text, null_token, to_number,
+    whole_days_between,
 )
 
 # Columns removed from every cleaned export: constant, redundant, sparse or personal.
@@ -25,12 +26,26 @@ DROPPED_HEADERS = (
 )
 
 
+def _with_instants(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Adds parsed instants; each text column is normalised once, in its own projection.
+
+    The normalised text is referenced several times by the parser, so it is
+    computed in a separate projection that the optimizer keeps apart instead
+    of repeating it in every reference.
+    """
+    temps = {f"_norm_{out}": normalised_instant_text(src) for out, src in columns.items()}
+    staged = df.withColumns(temps)
+    parsed = staged.withColumns(
+        {out: instant_from_normalised(f"_norm_{out}") for out in columns})
+    return parsed.drop(*temps)
+
+
 def parse_fields(df: DataFrame) -> DataFrame:
     """Adds typed registration, completion and last-access instants and percent complete."""
-    return df.withColumns({
+    staged = _with_instants(df, {"completion_ts": "completion_date",
+                                 "last_accessed_ts": "last_accessed_date"})
+    return staged.withColumns({
         "registration_ts": day_first_timestamp("registration_date"),
-        "completion_ts": iso_instant("completion_date"),
-        "last_accessed_ts": iso_instant("last_accessed_date"),
         "percent": to_number("percent_complete"),
     })
 
@@ -58,9 +73,10 @@ def clean_export_lines(raw: DataFrame) -> DataFrame:
     Kept columns pass through as their original text, null tokens included.
     """
     kept = [c for c in raw.columns if c not in DROPPED_COLUMNS and c != "exported_at"]
-    last = F.coalesce(iso_instant("last_accessed_date"), iso_instant("completion_date"))
+    parsed = _with_instants(raw, {"_last": "last_accessed_date", "_done": "completion_date"})
+    last = F.coalesce(F.col("_last"), F.col("_done"))
     diff = whole_days_between(day_first_timestamp("registration_date"), last)
-    return raw.select(
+    return parsed.select(
         *kept,
         last.alias("last_activity_date"),
         F.when(diff >= 0, diff).alias("time_on_platform_days"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credscope.operators.ranking import running_totals
-from credscope.session import join_small
+from credscope.session import join_small, materialize
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -118,7 +118,7 @@ def roc_curve(pred: DataFrame, model: str = "model", drop_intermediate: bool = T
     lies inside a straight run. Neighbours are found by equi-joins on the
     point index, so no model's curve is sorted in a single task.
     """
-    per_score = _threshold_counts(pred, model)
+    per_score = materialize(_threshold_counts(pred, model))
     cum = running_totals(
         per_score, [F.col("probability").desc()],
         {"tps": F.col("pos"), "fps": F.col("neg"), "idx": F.lit(1).cast("long")},

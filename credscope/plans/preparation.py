@@ -17,6 +17,7 @@ from credscope.operators.rollup import (
     CATEGORY_COLUMNS, PROFILE_EXTRA_COLUMNS, clean_categories, first_non_null,
     first_row_names as first_names, learner_rollup,
 )
+from credscope.session import materialize
 from credscope.sources.tables import (
     TRANSCRIPT_TEXT_COLUMNS, read_credential_awards, read_transcripts,
 )
@@ -79,8 +80,13 @@ def learner_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_learners(features: DataFrame, holders: DataFrame) -> DataFrame:
-    """Cleans categories, labels and imputes a learner roll-up into the training table."""
-    labelled = mark_holders(clean_categories(features), holders, out="earned_credential")
+    """Cleans categories, labels and imputes a learner roll-up into the training table.
+
+    The labelled roll-up is read twice (for the median and for the rows), so
+    it is checkpointed once instead of rescanning the transcripts.
+    """
+    labelled = materialize(
+        mark_holders(clean_categories(features), holders, out="earned_credential"))
     median = exact_median(labelled, "max_days")
     return impute(labelled, "max_days", "time_on_platform", median).select(
         "learner_id", "total_courses", "time_on_platform", *CATEGORY_COLUMNS,
@@ -96,7 +102,7 @@ def prepare_learner_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_days_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learner-level median of days used for imputation and how many it fills."""
-    features = learner_rollup(transcript_lines_with_days(spark, data_dir))
+    features = materialize(learner_rollup(transcript_lines_with_days(spark, data_dir)))
     return median_report(features, "max_days", exact_median(features, "max_days"))
 
 

@@ -16,6 +16,7 @@ from credscope.operators.evaluation import (
     roc_auc, roc_curve, with_prediction,
 )
 from credscope.plans.preparation import prepare_learner_table
+from credscope.session import materialize
 
 SCORERS = ("by_courses", "by_days")
 
@@ -33,7 +34,7 @@ def scored_learners(learners: DataFrame) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_learners(prepare_learner_table(spark, data_dir))
+    return materialize(scored_learners(prepare_learner_table(spark, data_dir)))
 
 
 def binary_metrics_by_scorer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from credscope.operators.reporting import (
 )
 from credscope.operators.rollup import CATEGORY_COLUMNS, clean_categories, upload_rollup
 from credscope.plans.preparation import prepare_learner_table
+from credscope.session import materialize
 from credscope.sources.tables import ORDER_COLUMNS, read_uploads, require_columns
 
 BATCH_RUN_DATE = dt.date(2026, 7, 1)
@@ -65,7 +66,7 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
 
 def upload_table_from_rows(uploads: DataFrame) -> DataFrame:
     """One cleaned, imputed scoring row per uploaded learner."""
-    rolled = clean_categories(upload_rollup(upload_lines(uploads)))
+    rolled = materialize(clean_categories(upload_rollup(upload_lines(uploads))))
     median = exact_median(rolled, "max_days")
     return impute(rolled, "max_days", "time_on_platform", median).select(
         "learner_id", "learner_name", utc_date(F.col("registration_ts")).alias("registration_date"),
