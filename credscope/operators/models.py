@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from credscope.operators.encoding import FEATURE_ORDER
 
 CANDIDATES = ("logistic_regression", "random_forest", "boosted_trees")
+MIN_LEAF_ROWS = 16
 TREE_MODELS = ("random_forest", "boosted_trees")
 _MODEL_CLASSES = {
     "logistic_regression": LogisticRegressionModel,
@@ -41,7 +42,10 @@ def make_estimator(name: str, n_train: int, boost_rounds: int = 100, trees: int
     Logistic regression: L2 with C = 1, i.e. regParam = 1 / n on Spark's
     mean loss, no standardisation, up to 1,000 iterations. Forest: Gini
     trees grown to Spark's maximum depth, floor(sqrt(d)) features per split.
-    Boosting: log loss, depth 6, step 0.3.
+    Boosting: log loss, depth 6, step 0.3. Second-order boosting requires a
+    child's hessian sum, p(1 - p) per row, to reach 1; once rows are well
+    fitted that takes some 10 to 20 rows, so first-order MLlib trees get a
+    minimum of 16 rows per leaf in its place.
     """
     common = dict(featuresCol="_vec", labelCol="_label", predictionCol="_pred")
     if name == "logistic_regression":
@@ -54,7 +58,8 @@ def make_estimator(name: str, n_train: int, boost_rounds: int = 100, trees: int
                                       seed=42, **common)
     if name == "boosted_trees":
         return GBTClassifier(maxIter=boost_rounds, maxDepth=6, stepSize=0.3, maxBins=256,
-                             lossType="logistic", seed=42, **common)
+                             lossType="logistic", minInstancesPerNode=MIN_LEAF_ROWS, seed=42,
+                             **common)
     raise ValueError(f"unknown model {name!r}")
 
 

@@ -40,11 +40,28 @@ class Prepared:
     vectors: DataFrame
 
 
+# Prepared tables and fitted selections are kept for the life of the session,
+# keyed by data folder: the model jobs share one fit, as they would share a
+# saved model. ``forget_trained`` drops them after the data has changed.
+_PREPARED: dict[tuple[int, str], Prepared] = {}
+_LIVE: dict[str, "Selection"] = {}
+_SELECTED: dict[tuple[int, str, int], "Selection"] = {}
+
+
+def forget_trained() -> None:
+    _PREPARED.clear()
+    _SELECTED.clear()
+    _LIVE.clear()
+
+
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
-    learners = materialize(prepare_learner_table(spark, data_dir))
-    codes = materialize(fit_category_codes(learners))
-    vectors = materialize(build_vectors(learners, codes))
-    return Prepared(learners, codes, vectors)
+    key = (id(spark), data_dir)
+    if key not in _PREPARED:
+        learners = materialize(prepare_learner_table(spark, data_dir))
+        codes = materialize(fit_category_codes(learners))
+        vectors = materialize(build_vectors(learners, codes))
+        _PREPARED[key] = Prepared(learners, codes, vectors)
+    return _PREPARED[key]
 
 
 def _subset(vectors: DataFrame, names) -> DataFrame:
@@ -157,10 +174,18 @@ class Selection:
     comparison: DataFrame
     best: str
     model: object
+    predictions: DataFrame
 
 
 def select_best(spark: SparkSession, data_dir: str, boost_rounds: int = 100) -> Selection:
     """Fits every candidate on the same split and picks the highest hold-out F1."""
+    key = (id(spark), data_dir, boost_rounds)
+    if key not in _SELECTED:
+        _SELECTED[key] = _fit_candidates(spark, data_dir, boost_rounds)
+    return _SELECTED[key]
+
+
+def _fit_candidates(spark: SparkSession, data_dir: str, boost_rounds: int) -> Selection:
     prepared = prepare(spark, data_dir)
     over, test = split_and_oversample(prepared.vectors)
     models, preds = {}, None
@@ -172,7 +197,7 @@ def select_best(spark: SparkSession, data_dir: str, boost_rounds: int = 100) ->
     # Three rows, one per candidate, decide which model is kept.
     f1 = {r["model"]: r["f1"] for r in comparison.select("model", "f1").collect()}
     best = max(CANDIDATES, key=lambda m: (f1[m], -CANDIDATES.index(m)))
-    return Selection(prepared, comparison, best, models[best])
+    return Selection(prepared, comparison, best, models[best], preds)
 
 
 def cross_validate(vectors: DataFrame, name: str, k: int = 5, boost_rounds: int = 100) -> DataFrame:
@@ -231,9 +256,6 @@ def train_credential_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the saved bundle -------------------------------------------------------
 
-_LIVE: dict[str, Selection] = {}
-
-
 def _remember(path: str, sel: Selection) -> None:
     _LIVE[path] = sel
 
@@ -406,3 +428,27 @@ def write_outreach_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the dated three-part outreach report and returns its summary rows."""
     root = default_bundle_root(spark, data_dir)
     return write_report(spark, data_dir, f"{root}/report")
+
+
+# ---- the trained candidates on the hold-out ---------------------------------
+
+def model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of every trained candidate on the shared hold-out."""
+    from credscope.operators.evaluation import roc_curve
+    return roc_curve(select_best(spark, data_dir).predictions, "model")
+
+
+def best_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion cells of the selected model on the hold-out.
+
+    ``share_of_actual`` is each cell's share of its actual class: on the
+    earner row, the share of earners caught (predicted 1) and missed.
+    """
+    from pyspark.sql import Window
+
+    from credscope.operators.evaluation import confusion_matrix
+    sel = select_best(spark, data_dir)
+    cells = confusion_matrix(sel.predictions.where(F.col("model") == sel.best), "model")
+    per_class = Window.partitionBy("model", "actual")
+    return cells.withColumn("share_of_actual", F.try_divide(
+        F.col("learners").cast("double"), F.sum("learners").over(per_class)))
