@@ -200,14 +200,27 @@ def _fit_candidates(spark: SparkSession, data_dir: str, boost_rounds: int) -> Se
     return Selection(prepared, comparison, best, models[best], preds)
 
 
-def cross_validate(vectors: DataFrame, name: str, k: int = 5, boost_rounds: int = 100) -> DataFrame:
-    """Refits ``name`` on k stratified folds, oversampling inside each training part."""
+def cross_validate(vectors: DataFrame, name: str, k: int = 5, boost_rounds: int = 100,
+                   resample: str = "inside") -> DataFrame:
+    """Refits ``name`` on k stratified folds and scores each held-out fold.
+
+    ``resample="inside"`` oversamples each training part only. ``"before"``
+    oversamples all rows first and then folds them, so validation folds hold
+    synthetic rows; its scores are optimistic and only kept for comparison.
+    """
+    dims = _integer_dims(FEATURE_ORDER)
+    if resample == "before":
+        over_all = smote(vectors, integer_dims=dims).withColumn(
+            "learner_id", F.coalesce(F.col("learner_id"),
+                                     F.sha2(F.to_json(F.col("features")), 256)))
+        vectors = materialize(over_all.drop("synthetic"))
     folded = materialize(folds_of(vectors, k))
     rows = None
     for f in range(k):
         train = folded.where(F.col("fold") != f).drop("fold")
         test = folded.where(F.col("fold") == f).drop("fold")
-        over = materialize(smote(train, integer_dims=_integer_dims(FEATURE_ORDER)))
+        over = (materialize(smote(train, integer_dims=dims)) if resample == "inside"
+                else train.withColumn("synthetic", F.lit(False)))
         model = fit(name, over, boost_rounds=boost_rounds)
         pred = predict(model, test).withColumn("model", F.lit(name))
         scored = binary_metrics(pred, "model").select(
@@ -303,11 +316,12 @@ def score_with_reloaded_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- feature diagnostics ----------------------------------------------------
 
-def evaluate_subset(vectors: DataFrame, names, boost_rounds: int = 100) -> DataFrame:
-    """Split, oversample in the subset's space, fit boosted trees; F1 and ROC AUC."""
+def evaluate_subset(vectors: DataFrame, names, boost_rounds: int = 100,
+                    model: str = "boosted_trees") -> DataFrame:
+    """Split, oversample in the subset's space, fit ``model``; F1 and ROC AUC."""
     sub = _subset(vectors, names)
     over, test = split_and_oversample(sub, names)
-    _, pred = holdout_predictions("boosted_trees", over, test, boost_rounds)
+    _, pred = holdout_predictions(model, over, test, boost_rounds)
     pred = pred.withColumn("model", F.lit(",".join(names)))
     return compare_models(pred, "model").select(F.col("model").alias("features"), "f1", "roc_auc")
 
@@ -379,18 +393,23 @@ def rank_scored(scored: DataFrame, layout) -> DataFrame:
     return report_layout(rank_for_outreach(add_priority(scored, F.col("probability"))), layout)
 
 
-def score_cleaned_lines(cleaned: DataFrame, codes: DataFrame, model) -> DataFrame:
+def score_cleaned_lines(cleaned: DataFrame, codes: DataFrame, model,
+                        training_median: float | None = None) -> DataFrame:
     """Cleaned export lines to the ranked outreach list, batch layout.
 
-    Days missing after the roll-up are filled with this batch's own median.
+    Days missing after the roll-up are filled with this batch's own median
+    (0 when no learner has days), or with ``training_median`` when given, so
+    that a learner's score does not depend on who else is in the batch.
     """
     from credscope.operators.cleaning import cleaned_learner_lines
     from credscope.operators.imputation import exact_median, impute
     from credscope.operators.reporting import BATCH_LAYOUT
     from credscope.operators.rollup import clean_categories, learner_rollup
 
-    rolled = clean_categories(learner_rollup(cleaned_learner_lines(cleaned)))
-    learners = impute(rolled, "max_days", "time_on_platform", exact_median(rolled, "max_days"))
+    rolled = materialize(clean_categories(learner_rollup(cleaned_learner_lines(cleaned))))
+    median = (F.lit(float(training_median)) if training_median is not None
+              else exact_median(rolled, "max_days"))
+    learners = impute(rolled, "max_days", "time_on_platform", median)
     return rank_scored(score_learners(learners, codes, model), BATCH_LAYOUT)
 
 

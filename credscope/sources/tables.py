@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from credscope.functions.text import null_token
 
+ORDER_COLUMNS = ("source_file", "line_no")
+
 # Export header display names and the engine column each one fills.
 HEADER_COLUMNS = {
     "Learner - ID": "learner_id",
@@ -65,7 +67,6 @@ TRANSCRIPT_TEXT_COLUMNS = (
     "last_accessed_date", "source", "transcript_type", "activity_status", "percent_complete",
 )
 
-ORDER_COLUMNS = ("source_file", "line_no")
 
 
 class MissingColumnsError(ValueError):
@@ -84,6 +85,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_lines(df: DataFrame, keys=ORDER_COLUMNS) -> DataFrame:
+    """Spreads a scan that arrives in fewer splits than the cluster has cores.
+
+    Large inputs arrive in many splits and are returned untouched. A small
+    file read as one split would run all parsing and partial aggregation in
+    one task, so its rows are hash-partitioned by their input position
+    (deterministic under retries). Column pruning still reaches the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Fails, naming every missing column, before any Spark job is started."""
     missing = [c for c in columns if c not in df.columns]
@@ -104,17 +119,17 @@ def read_transcripts(spark: SparkSession, data_dir: str,
     cols = list(columns)
     df = read_table(spark, data_dir, "transcript_rows")
     require_columns(df, [*ORDER_COLUMNS, *cols])
-    return with_null_tokens(df.select(*ORDER_COLUMNS, *cols), cols)
+    return with_null_tokens(spread_lines(df.select(*ORDER_COLUMNS, *cols)), cols)
 
 
 def read_raw_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcript lines exactly as exported, every column as text."""
-    return read_table(spark, data_dir, "transcript_rows")
+    return spread_lines(read_table(spark, data_dir, "transcript_rows"))
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of files uploaded for scoring, exactly as uploaded."""
-    return read_table(spark, data_dir, "upload_rows")
+    return spread_lines(read_table(spark, data_dir, "upload_rows"))
 
 
 def read_credential_awards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +138,35 @@ def read_credential_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_files")
+
+
+def union_reports(frames: Iterable[DataFrame]) -> DataFrame:
+    """UNION ALL by column name; a column missing from a frame is null; repeats stay."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def read_csv_exports(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Headered CSV exports as transcript lines: display names mapped, every value text.
+
+    Each file is read on its own, so files with different column orders align
+    by header name. ``source_file`` is the file name and ``line_no`` the
+    1-based data line, taken from the position of each row in its file.
+    Unknown header names pass through unchanged.
+    """
+    frames = []
+    for path in sorted(paths):
+        df = (spark.read.option("header", True).option("escape", '"')
+              .option("inferSchema", False).csv(path))
+        renamed = df.select(*[F.col(f"`{c}`").alias(HEADER_COLUMNS.get(c, c)) for c in df.columns],
+                            F.col("_metadata.file_name").alias("source_file"),
+                            F.col("_metadata.file_block_start").alias("_block"),
+                            F.monotonically_increasing_id().alias("_seq"))
+        frames.append(renamed)
+    lines = union_reports(frames)
+    order = Window.partitionBy("source_file").orderBy("_block", "_seq")
+    return lines.withColumn("line_no", F.row_number().over(order).cast("long")).drop(
+        "_block", "_seq")
