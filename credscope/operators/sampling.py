@@ -81,8 +81,18 @@ def _widest_dims(vectors: DataFrame, features: str, dims: int) -> list[int]:
     return [i for _, i in sorted(ranges, key=lambda t: (-t[0], t[1]))[:2]]
 
 
+def _start_radius(vectors: DataFrame, features: str, a: int, b: int, k: int) -> float:
+    """A cell width at which a cell holds about 2k vectors if they were spread evenly."""
+    stats = vectors.agg(
+        (F.max(F.col(features)[a]) - F.min(F.col(features)[a])).alias("ra"),
+        (F.max(F.col(features)[b]) - F.min(F.col(features)[b])).alias("rb"),
+        F.count(F.lit(1)).alias("n")).first()
+    area = max(stats["ra"] or 0.0, 1.0) * max(stats["rb"] or 0.0, 1.0)
+    return max(1.0, math.sqrt(area * 2 * k / max(stats["n"], 1)))
+
+
 def nearest_neighbours(rows: DataFrame, k: int = 5, key: str = "learner_id",
-                       features: str = "features", start_radius: float = 1.0) -> DataFrame:
+                       features: str = "features", start_radius: float | None = None) -> DataFrame:
     """Exact k nearest other rows by Euclidean distance, ties by neighbour key.
 
     Returns (key, neighbour_rank, neighbour_id, distance). Identical vectors
@@ -121,7 +131,7 @@ def nearest_neighbours(rows: DataFrame, k: int = 5, key: str = "learner_id",
                           F.slice(F.col("ids.id"), 1, k).alias("uids"))
     a, b = _widest_dims(vectors, features, dims)
     found = None
-    radius = start_radius
+    radius = start_radius or _start_radius(vectors, features, a, b, k)
     pending = materialize(queries)
     while pending.count() > 0:
         r = F.lit(radius)
@@ -230,10 +240,13 @@ def smote(train: DataFrame, k: int = 5, label: str = "label", key: str = "learne
     joined = samples.join(nb, [key, "neighbour_rank"])
     ints = set(integer_dims)
     dims = len(train.select(features).first()[0])
-    mixed = F.array(*[
-        (lambda v: F.when(v < 0, F.ceil(v)).otherwise(F.floor(v)).cast("double") if i in ints else v)(
-            F.col("x")[i] + F.col("_u") * (F.col("y")[i] - F.col("x")[i]))
-        for i in range(dims)])
+    def mix(i: int) -> Column:
+        v = F.col("x")[i] + F.col("_u") * (F.col("y")[i] - F.col("x")[i])
+        if i not in ints:
+            return v
+        return F.when(v < 0, F.ceil(v)).otherwise(F.floor(v)).cast("double")
+
+    mixed = F.array(*[mix(i) for i in range(dims)])
     synthetic = joined.select(F.lit(None).cast("string").alias(key), mixed.alias(features),
                               F.lit(minority).cast("int").alias(label),
                               F.lit(True).alias("synthetic"))

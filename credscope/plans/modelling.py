@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from credscope.operators.encoding import (
     FEATURE_ORDER, encode_long, feature_vectors as build_vectors, fit_category_codes,
 )
-from credscope.operators.evaluation import binary_metrics, compare_models, roc_auc
+from credscope.operators.evaluation import binary_metrics, compare_models
 from credscope.operators.models import (
     CANDIDATES, TREE_MODELS, fit, importances, load_bundle, predict, save_bundle,
 )
@@ -49,6 +49,7 @@ _SELECTED: dict[tuple[int, str, int], "Selection"] = {}
 
 
 def forget_trained() -> None:
+    _OVERSAMPLED.clear()
     _PREPARED.clear()
     _SELECTED.clear()
     _LIVE.clear()
@@ -73,12 +74,22 @@ def _integer_dims(names) -> tuple[int, ...]:
     return tuple(i for i, n in enumerate(names) if n in INTEGER_FEATURES)
 
 
+_OVERSAMPLED: dict[tuple[int, tuple[str, ...]], tuple[DataFrame, DataFrame, DataFrame]] = {}
+
+
 def split_and_oversample(vectors: DataFrame, names=FEATURE_ORDER):
-    """(oversampled training rows, hold-out rows) for the features ``names``."""
-    split = materialize(stratified_split(vectors))
-    train = split.where(~F.col("is_test")).drop("is_test")
-    test = split.where(F.col("is_test")).drop("is_test")
-    over = materialize(smote(train, integer_dims=_integer_dims(names)))
+    """(oversampled training rows, hold-out rows) for the features ``names``.
+
+    Kept per vectors table, so the candidates of one data folder share it.
+    """
+    key = (id(vectors), tuple(names))
+    if key not in _OVERSAMPLED:
+        split = materialize(stratified_split(vectors))
+        train = split.where(~F.col("is_test")).drop("is_test")
+        test = split.where(F.col("is_test")).drop("is_test")
+        over = materialize(smote(train, integer_dims=_integer_dims(names)))
+        _OVERSAMPLED[key] = (over, test, vectors)
+    over, test, _ = _OVERSAMPLED[key]
     return over, test
 
 
