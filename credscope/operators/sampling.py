@@ -78,7 +78,9 @@ def _widest_dims(vectors: DataFrame, features: str, dims: int) -> list[int]:
     stats = vectors.agg(*[(F.max(F.col(features)[i]) - F.min(F.col(features)[i])).alias(f"r{i}")
                           for i in range(dims)]).first()
     ranges = [(stats[f"r{i}"] or 0.0, i) for i in range(dims)]
-    return [i for _, i in sorted(ranges, key=lambda t: (-t[0], t[1]))[:2]]
+    widest = [i for _, i in sorted(ranges, key=lambda t: (-t[0], t[1]))[:2]]
+    # A single feature serves as both grid axes.
+    return widest if len(widest) == 2 else widest * 2
 
 
 def _start_radius(vectors: DataFrame, features: str, a: int, b: int, k: int) -> float:
