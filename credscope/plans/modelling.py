@@ -159,6 +159,9 @@ def class_balance_after_oversampling(spark: SparkSession, data_dir: str) -> Data
 # ---- candidate fits ---------------------------------------------------------
 
 def _fit_candidate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    sel = _SELECTED.get((id(spark), data_dir, 100))
+    if sel is not None:
+        return sel.predictions.where(F.col("model") == name).drop("model")
     over, test = split_and_oversample(prepare(spark, data_dir).vectors)
     _, pred = holdout_predictions(name, over, test)
     return pred
