@@ -55,3 +55,15 @@ def test_logistic_fit_ignores_partitioning(spark, selection):
     assert worst < 1e-4
     auc = roc_auc(predict(a, vectors).withColumn("model", F.lit("lr"))).first()["roc_auc"]
     assert auc >= 0.8
+
+
+@pytest.mark.parametrize("resample", ["inside", "before"])
+def test_cross_validation_folds(spark, data_root, resample):
+    vectors = modelling.prepare(spark, f"{data_root}/sf0.001").vectors
+    rows = modelling.cross_validate(vectors, "logistic_regression", k=5, resample=resample).collect()
+    assert sorted(r["fold"] for r in rows) == [0, 1, 2, 3, 4]
+    assert all(0.0 <= r["f1"] <= 1.0 for r in rows)
+    mean = sum(r["f1"] for r in rows) / 5
+    assert rows[0]["f1_mean"] == pytest.approx(mean)
+    if resample == "inside":
+        assert sum(r["test_rows"] for r in rows) == vectors.count()
