@@ -111,26 +111,26 @@ def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The whole sets (set_key, ngrams) of the keys in ``wanted``, from one text each."""
+    """The whole sets (set_key, ngrams) of the texts whose digest is in ``wanted``."""
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = _Sets(width)
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[str] = set()
         for batch in batches:
-            for part in slices(batch, "text"):
-                found = sets.of(part.column("text"))
-                out = pa.RecordBatch.from_arrays([pa.array([k for _, k, _ in found], pa.int64()), part.column("text")],
-                                                 ["set_key", "text"])
-                yield out.filter(pa.array([is_new for _, _, is_new in found]))
+            digests = batch.column("digest").to_pylist()
+            yield batch.filter(pa.array([d not in seen and not seen.add(d) for d in digests], pa.bool_()))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = _Sets(width)
         for batch in batches:
             for part in slices(batch, "text"):
+                found = sets.of(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set_key"), pa.array([s.view(np.int64) for s in shingles(part.column("text"), width)],
-                                                      pa.list_(pa.int64()))], ["set_key", "ngrams"])
+                    [pa.array([k for _, k, _ in found], pa.int64()), pa.array([s.view(np.int64) for s, _, _ in found],
+                                                                              pa.list_(pa.int64()))], ["set_key", "ngrams"])
 
-    chosen = (texts.mapInArrow(keyed, "set_key long, text string").join(wanted, "set_key", "left_semi")
-              .groupBy("set_key").agg(F.first("text").alias("text")))
+    # Each task passes a text on once, so that copies don't meet in one place.
+    chosen = (texts.mapInArrow(once, "digest string, text string").join(wanted, "digest", "left_semi")
+              .groupBy("digest").agg(F.first("text").alias("text")))
     return chosen.mapInArrow(build, "set_key long, ngrams array<long>")
 
 
@@ -169,24 +169,22 @@ def _links(signed: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
               .select("*", F.min("set_key").over(by_ngram).alias("low"), F.max("set_key").over(by_ngram).alias("high"),
                       F.min(F.struct("place", "set_key")).over(by_ngram)["set_key"].alias("hub"))
               .where("low <> high").drop("low", "high").distinct())
-    parts = prefixes.groupBy("set_key").agg(F.first("parts").alias("parts"))
-    shared = stored(placed.join(parts, "set_key"))
-    sets = stored(_sets_of(texts, shared.select("set_key"), width))
+    about = prefixes.groupBy("set_key").agg(F.first("parts").alias("parts"), F.first("row.digest").alias("digest"))
+    candidates = stored(placed.join(about.drop("digest"), "set_key"))
+    same_ngram = (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.set_key") != F.col("b.set_key"))
+    shared = stored(candidates.alias("a").join(candidates.alias("b"), same_ngram & _can_match(percent), "left_semi"))
+    sets = stored(_sets_of(texts, about.join(shared, "set_key", "left_semi").select("digest"), width))
 
     hubs = shared.where("set_key = hub").drop("hub")
-    to_hub = stored(_pairs(shared.alias("a").join(
-        hubs.alias("b"), (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.set_key") != F.col("b.set_key"))
-        & _can_match(percent))))
+    to_hub = stored(_pairs(shared.alias("a").join(hubs.alias("b"), same_ngram & _can_match(percent))))
     first = stored(_verified(to_hub, sets, percent))
 
     groups = connected_components(first).withColumnRenamed("node", "set_key")
     grouped = shared.join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key"))
-    apart = (grouped.select("*", F.min("grp").over(by_ngram).alias("low"), F.max("grp").over(by_ngram).alias("high"))
-             .where("low <> high").select("ngram", "set_key", "n", "place", "parts", "grp"))
-    apart = stored(apart)
-    rest = _pairs(apart.alias("a").join(
-        apart.alias("b"), (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.set_key") < F.col("b.set_key"))
-        & (F.col("a.grp") != F.col("b.grp")) & _can_match(percent)))
+    apart = stored(grouped.select("*", F.min("grp").over(by_ngram).alias("low"), F.max("grp").over(by_ngram).alias("high"))
+                   .where("low <> high").select("ngram", "set_key", "n", "place", "parts", "grp"))
+    rest = _pairs(apart.alias("a").join(apart.alias("b"), same_ngram & (F.col("a.set_key") < F.col("b.set_key"))
+                                        & (F.col("a.grp") != F.col("b.grp")) & _can_match(percent)))
     return first.unionByName(_verified(rest.join(to_hub, ["x", "y"], "left_anti"), sets, percent))
 
 
@@ -203,10 +201,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
     id as component. A null id is never the smallest while the group has another. Rows with
     the same id are separate documents. Sets are told apart by 64-bit hashes of their n-grams.
     """
-    rows = docs.select(F.struct(F.col(doc_id).alias("doc_id")).alias("row"), F.translate(
-        F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("text"))
-    signed = stored(_signed(rows, words, percent))
-    groups = connected_components(_links(signed, rows.select("text"), words, percent)).withColumnRenamed("node", "set_key")
+    lower = F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), lower.alias("text")).withColumn("digest", F.md5(F.col("text").cast("binary")))
+    signed = stored(_signed(texts.select(F.struct("doc_id", "digest").alias("row"), "text"), words, percent))
+    links = _links(signed, texts.where("digest is not null").select("digest", "text"), words, percent)
+    groups = connected_components(links).withColumnRenamed("node", "set_key")
     smallest = (signed.where("set_key is not null").groupBy("set_key").agg(F.min("row.doc_id").alias("first_id"))
                 .join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key")))
     named = smallest.join(smallest.groupBy("grp").agg(F.min("first_id").alias("component_id")), "grp")
