@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,11 @@ def _entropy(tokens: np.ndarray) -> float:
     return float(np.log2(size) - (runs * np.log2(runs)).sum() / rows.size)
 
 
+@lru_cache(maxsize=1)
+def _vocabularies(ranks: bytes, pieces: bytes) -> _Vocabularies:
+    return _Vocabularies(ranks, pieces)
+
+
 class _Vocabularies:
     """Encodes each distinct word once by a byte-level BPE and by pieces with byte fallback."""
 
@@ -103,7 +109,7 @@ def measured(docs: DataFrame, ranks_path: str, pieces_path: str, text: str = "te
 
     @F.arrow_udf(f"struct<{_SCHEMA.replace(' ', ': ').replace(',:', ',')}>")
     def measure(texts: pa.Array) -> pa.Array:
-        vocabularies = _Vocabularies(*files.value)
+        vocabularies = _vocabularies(*files.value)
         rows = [row for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
                 for row in vocabularies.measure(part.column("text"))]
         kinds = [pa.int64()] * len(_COUNTS) + [pa.float64()] * len(MEASURES)
