@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,39 +127,65 @@ class TokenBlock:
         return self.ids[self.ends.select(index - 1) if index else 0 : self.ends.select(index)]
 
 
-def _word_ids(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The ids of each text. Each distinct word between white space is encoded once."""
-    words, starts = split_words(texts)
-    codes, distinct = coded(words)
-    encoded = [np.array(e.ids, np.int64) for e in
-               tokenizer.encode_batch_fast(distinct.to_pylist(), add_special_tokens=False)]
-    lengths = np.array([len(e) for e in encoded], np.int64)
-    flat = np.concatenate(encoded) if encoded else np.zeros(0, np.int64)
-    begins = np.cumsum(lengths) - lengths
-    for first, last in zip(starts[:-1], starts[1:], strict=True):
-        own = codes[first:last]
-        sizes = lengths[own]
-        shift = np.repeat(begins[own] - (np.cumsum(sizes) - sizes), sizes)
-        yield flat[shift + np.arange(len(shift))]
+class _WordEncoder:
+    """Encodes texts word by word, each distinct word once for many texts.
+
+    Tokens never cross white space, nor the place where punctuation follows a letter or digit.
+    Punctuation is therefore a word of its own, unless it starts with an apostrophe.
+    """
+
+    _PUNCTUATED = r"([a-z0-9ß-öø-ÿ])([!-&(-/:-@\[-`{-~])"
+    #: Words to remember; beyond that the memory starts anew.
+    _MOST = 500_000
+
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._tokenizer.encode_special_tokens = True
+        self.size = self._tokenizer.get_vocab_size()
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        words, starts = split_words(pc.replace_substring_regex(pc.ascii_lower(texts), self._PUNCTUATED, r"\1 \2"))
+        codes, distinct = coded(words)
+        needed = distinct.to_pylist()
+        if len(self._known) > self._MOST:
+            self._known.clear()
+        new = [w for w in needed if w not in self._known]
+        for word, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self._known[word] = np.array(encoded.ids, "<u4").tobytes()
+        ids = [self._known[w] for w in needed]
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        lengths = np.array([len(x) // 4 for x in ids], np.int64)
+        begins = np.cumsum(lengths) - lengths
+        for first, last in zip(starts[:-1], starts[1:], strict=True):
+            own = codes[first:last]
+            sizes = lengths[own]
+            shift = np.repeat(begins[own] - (np.cumsum(sizes) - sizes), sizes)
+            yield flat[shift + np.arange(len(shift))]
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> _WordEncoder:
+    return _WordEncoder(vocabulary)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, doc_id: str = "doc_id",
                       text: str = "text", block_ids: int = 8 << 20) -> None:
     """Writes the ids of all texts to ``path``, in ascending order of the document ids.
 
-    ``tokenizer_path`` names a tokenizer file whose tokens never cross white space. Strings
-    of its special tokens in a text are ordinary text, and ``end_id`` closes each document.
-    A null text counts as empty; rows with a null document id come first; repeated rows are
+    ``tokenizer_path`` names a tokenizer file that lower-cases, and whose tokens cross neither
+    white space nor the place where punctuation follows a letter or digit. Strings of its
+    special tokens in a text are ordinary text, and ``end_id`` closes each document. A null text counts as empty; rows with a null document id come first; repeated rows are
     kept, in any order among themselves. A block holds about ``block_ids`` ids.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.encode_special_tokens = True
-        width = 2 if tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
+        encoder = _encoder(vocabulary.value)
+        width = 2 if encoder.size <= 1 << 16 and end_id < 1 << 16 else 4
         place = TaskContext.get().partitionId() << 32
         names: list[int | None] = []
         ids: list[np.ndarray] = []
@@ -169,7 +197,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         for batch in batches:
             for part in slices(batch, "text"):
-                for name, own in zip(part.column("doc_id").to_pylist(), _word_ids(tokenizer, part.column("text")), strict=True):
+                for name, own in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text")), strict=True):
                     names.append(name)
                     ids.append(np.append(own, end_id).astype(f"<u{width}"))
                     held += len(own) + 1
