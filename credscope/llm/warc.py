@@ -26,9 +26,10 @@ def plain_text(page: Column) -> Column:
         return pa.array([t and html.unescape(t).replace("\xa0", " ") for t in texts.to_pylist()], pa.string())
 
     visible = F.regexp_replace(F.coalesce(page, F.lit("")), _HIDDEN, " ")
-    visible = F.regexp_replace(F.regexp_replace(visible, r"\s+", " "), _BLOCKS, "\n")
+    # Single spaces, by far the most frequent white space, are no matches and cost nothing.
+    visible = F.regexp_replace(F.regexp_replace(visible, r"\s{2,}|[\t\n\r\f\x0B]", " "), _BLOCKS, "\n")
     text = unescape(F.regexp_replace(visible, r"<[^>]*>", ""))
-    return F.btrim(F.regexp_replace(F.regexp_replace(text, r"[ \t]+", " "), r"\s*\n\s*", "\n"), F.lit(" \n"))
+    return F.btrim(F.regexp_replace(F.regexp_replace(text, r"[ \t]{2,}|\t", " "), r" ?\n\s*", "\n"), F.lit(" \n"))
 
 
 def _record_id(source: Column, kind: str) -> Column:
