@@ -18,21 +18,21 @@ NULL_TOKENS = (
 )
 
 # Day-first registration dates: 1- or 2-digit day and month, 4-digit year.
-DAY_FIRST_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 
 # ISO-8601 instants after the compact forms have been expanded:
 # date, optional 'T' or space plus hh:mm[:ss[.fraction]], optional Z or +hh:mm.
 ISO_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-COMPACT_DATE_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
-COMPACT_INSTANT_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})Z$"
-SLASH_DATE_PATTERN = r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$"
+COMPACT_DATE_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
+COMPACT_INSTANT_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})Z\z"
+SLASH_DATE_PATTERN = r"^([0-9]{4})/([0-9]{2})/([0-9]{2})\z"
 
 # Plain decimal or exponent numbers with an optional sign and surrounding spaces.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -112,9 +112,10 @@ def iso_instant(c: Column | str) -> Column:
 
 
 def to_number(c: Column | str) -> Column:
-    """Decimal or exponent text as a double; '50%', '1,000', '1d', 'NaN' give null."""
+    """Decimal or exponent text as a double; '50%', '1,000', '1d', 'NaN' and '1e999' give null."""
     c = null_token(c)
-    return F.when(c.rlike(NUMBER_PATTERN), F.trim(c).try_cast("double"))
+    number = F.trim(c).try_cast("double")
+    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def whole_days_between(start: Column, end: Column) -> Column:

@@ -107,7 +107,7 @@ def roc_auc(pred: DataFrame, model: str = "model") -> DataFrame:
     return cum.groupBy(model).agg(
         F.sum(F.col("pos") * (below + F.col("neg") * F.lit(0.5))).alias("u"),
         F.sum("pos").alias("npos"), F.sum("neg").alias("nneg"),
-    ).select(model, F.try_divide(F.col("u"), F.col("npos") * F.col("nneg")).alias("roc_auc"))
+    ).select(model, F.try_divide(F.col("u"), F.col("npos").cast("double") * F.col("nneg")).alias("roc_auc"))
 
 
 def roc_curve(pred: DataFrame, model: str = "model", drop_intermediate: bool = True) -> DataFrame:

@@ -214,10 +214,10 @@ def smote(train: DataFrame, k: int = 5, label: str = "label", key: str = "learne
     synthetic; synthetic rows have a null key.
     """
     counts = class_counts(train, label)
+    if len(counts) < 2 or min(counts.values()) <= k:
+        raise ValueError(f"oversampling needs two classes of more than {k} rows each, got {counts}")
     base = train.select(key, features, F.col(label).cast("int").alias(label),
                         F.lit(False).alias("synthetic"))
-    if len(counts) < 2:
-        return base
     minority = min(counts, key=lambda c: (counts[c], -c))
     majority = max(counts, key=lambda c: (counts[c], c))
     n_new = counts[majority] - counts[minority]

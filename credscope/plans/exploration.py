@@ -37,7 +37,7 @@ def _profiled_columns(raw: DataFrame) -> list[str]:
 def transcript_overview(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
     """Files, lines, distinct learners and distinct header names of the transcripts."""
     lines = read_transcripts(spark, data_dir, ("learner_id",))
-    learners = (F.approx_count_distinct("learner_id", 0.01) if approximate
+    learners = (F.approx_count_distinct("learner_id", 0.005) if approximate
                 else F.count_distinct("learner_id"))
     headers = read_export_files(spark, data_dir).where(F.col("file_kind") == "transcript")
     columns = headers.select(F.explode("header").alias("h")).select(

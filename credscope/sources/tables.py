@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,18 +86,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_lines(df: DataFrame, keys=ORDER_COLUMNS) -> DataFrame:
-    """Spreads a scan that arrives in fewer splits than the cluster has cores.
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet.
 
-    Large inputs arrive in many splits and are returned untouched. A small
-    file read as one split would run all parsing and partial aggregation in
-    one task, so its rows are hash-partitioned by their input position
-    (deterministic under retries). Column pruning still reaches the scan.
+    Any other fault is raised, so that a storage error never passes for an empty table.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores, *keys)
-    return df
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -119,17 +119,17 @@ def read_transcripts(spark: SparkSession, data_dir: str,
     cols = list(columns)
     df = read_table(spark, data_dir, "transcript_rows")
     require_columns(df, [*ORDER_COLUMNS, *cols])
-    return with_null_tokens(spread_lines(df.select(*ORDER_COLUMNS, *cols)), cols)
+    return with_null_tokens(df.select(*ORDER_COLUMNS, *cols), cols)
 
 
 def read_raw_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcript lines exactly as exported, every column as text."""
-    return spread_lines(read_table(spark, data_dir, "transcript_rows"))
+    return read_table(spark, data_dir, "transcript_rows")
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of files uploaded for scoring, exactly as uploaded."""
-    return spread_lines(read_table(spark, data_dir, "upload_rows"))
+    return read_table(spark, data_dir, "upload_rows")
 
 
 def read_credential_awards(spark: SparkSession, data_dir: str) -> DataFrame:
