@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from credscope.operators.encoding import (
     FEATURE_ORDER, encode_long, feature_vectors as build_vectors, fit_category_codes,
 )
-from credscope.operators.evaluation import binary_metrics, compare_models
+from credscope.operators.evaluation import binary_metrics, classification_report, compare_models
 from credscope.operators.models import (
     CANDIDATES, TREE_MODELS, fit, importances, load_bundle, predict, save_bundle,
 )
@@ -26,6 +26,7 @@ from credscope.operators.sampling import (
 )
 from credscope.plans.preparation import prepare_learner_table
 from credscope.session import materialize, scratch_dir
+from credscope.sources.tables import read_table
 
 INTEGER_FEATURES = tuple(f for f in FEATURE_ORDER if f != "time_on_platform")
 DIAGNOSED_FEATURE = "delivery_type"
@@ -40,12 +41,22 @@ class Prepared:
     vectors: DataFrame
 
 
-# Prepared tables and fitted selections are kept for the life of the session,
-# keyed by data folder: the model jobs share one fit, as they would share a
-# saved model. ``forget_trained`` drops them after the data has changed.
-_PREPARED: dict[tuple[int, str], Prepared] = {}
+# Prepared tables and fitted selections are kept for the life of the application,
+# keyed by the input files: the model jobs share one fit, as they would share a
+# saved model, and new or changed files give a new one.
+_PREPARED: dict[tuple, Prepared] = {}
 _LIVE: dict[str, "Selection"] = {}
-_SELECTED: dict[tuple[int, str, int], "Selection"] = {}
+_SELECTED: dict[tuple, "Selection"] = {}
+
+
+def input_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Tells the application and the state of the files that training reads."""
+    version = []
+    for name in ("transcript_rows", "credential_awards"):
+        files = read_table(spark, data_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        version.append(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
+    return spark.sparkContext.applicationId, data_dir, *version
 
 
 def forget_trained() -> None:
@@ -56,7 +67,7 @@ def forget_trained() -> None:
 
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
-    key = (id(spark), data_dir)
+    key = input_version(spark, data_dir)
     if key not in _PREPARED:
         learners = materialize(prepare_learner_table(spark, data_dir))
         codes = materialize(fit_category_codes(learners))
@@ -159,7 +170,7 @@ def class_balance_after_oversampling(spark: SparkSession, data_dir: str) -> Data
 # ---- candidate fits ---------------------------------------------------------
 
 def _fit_candidate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    sel = _SELECTED.get((id(spark), data_dir, 100))
+    sel = _SELECTED.get((*input_version(spark, data_dir), 100))
     if sel is not None:
         return sel.predictions.where(F.col("model") == name).drop("model")
     over, test = split_and_oversample(prepare(spark, data_dir).vectors)
@@ -182,6 +193,12 @@ def fit_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_candidate(spark, data_dir, "boosted_trees")
 
 
+def model_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the boosted trees on the hold-out."""
+    predictions = fit_boosted_model(spark, data_dir).withColumn("model", F.lit("boosted_trees"))
+    return classification_report(predictions).drop("model")
+
+
 @dataclass
 class Selection:
     prepared: Prepared
@@ -193,7 +210,7 @@ class Selection:
 
 def select_best(spark: SparkSession, data_dir: str, boost_rounds: int = 100) -> Selection:
     """Fits every candidate on the same split and picks the highest hold-out F1."""
-    key = (id(spark), data_dir, boost_rounds)
+    key = (*input_version(spark, data_dir), boost_rounds)
     if key not in _SELECTED:
         _SELECTED[key] = _fit_candidates(spark, data_dir, boost_rounds)
     return _SELECTED[key]
