@@ -8,12 +8,14 @@ gradient-boosted trees. Inputs are the unscaled feature arrays of
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import (
     GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel,
     RandomForestClassificationModel, RandomForestClassifier,
 )
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from credscope.operators.encoding import FEATURE_ORDER
 
 CANDIDATES = ("logistic_regression", "random_forest", "boosted_trees")
 MIN_LEAF_ROWS = 16
+#: Training rows for each task. Fitting trees runs a job for every level of every tree, so
+#: tasks with few rows cost more to start than they save.
+ROWS_PER_TASK = 20_000
 TREE_MODELS = ("random_forest", "boosted_trees")
 _MODEL_CLASSES = {
     "logistic_regression": LogisticRegressionModel,
@@ -68,6 +73,7 @@ def fit(name: str, train: DataFrame, features: str = "features", boost_rounds: i
     """Fits candidate ``name`` on rows of (features array, label)."""
     data = _vectors(train, features).select("_vec", "_label")
     n = data.count()
+    data = data.coalesce(max(1, math.ceil(n / ROWS_PER_TASK)))
     dims = len(train.select(features).first()[0])
     estimator = make_estimator(name, n, boost_rounds, trees, dims)
     estimator.setProbabilityCol("_prob").setRawPredictionCol("_raw")
@@ -100,6 +106,16 @@ def save_bundle(path: str, codes: DataFrame, model, model_name: str,
     spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").json(f"{path}/meta")
 
 
+def has_bundle(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a whole bundle; its description is written last."""
+    try:
+        return not spark.read.text(f"{path}/meta").isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def load_bundle(spark: SparkSession, path: str):
     """Reads back (codes, model, model_name, feature_order) written by ``save_bundle``."""
     meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])

@@ -8,7 +8,9 @@ recompute the whole cleaning lineage on every pass.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +20,14 @@ from credscope.operators.encoding import (
 )
 from credscope.operators.evaluation import binary_metrics, classification_report, compare_models
 from credscope.operators.models import (
-    CANDIDATES, TREE_MODELS, fit, importances, load_bundle, predict, save_bundle,
+    CANDIDATES, TREE_MODELS, fit, has_bundle, importances, load_bundle, predict, save_bundle,
 )
 from credscope.operators.sampling import (
     approx_neighbours, minority_label, nearest_neighbours, smote, stratified_folds as folds_of,
     stratified_split,
 )
 from credscope.plans.preparation import prepare_learner_table
-from credscope.session import materialize, scratch_dir
+from credscope.session import materialize, scratch_dir, side_by_side
 from credscope.sources.tables import read_table
 
 INTEGER_FEATURES = tuple(f for f in FEATURE_ORDER if f != "time_on_platform")
@@ -45,7 +47,6 @@ class Prepared:
 # keyed by the input files: the model jobs share one fit, as they would share a
 # saved model, and new or changed files give a new one.
 _PREPARED: dict[tuple, Prepared] = {}
-_LIVE: dict[str, "Selection"] = {}
 _SELECTED: dict[tuple, "Selection"] = {}
 
 
@@ -63,7 +64,6 @@ def forget_trained() -> None:
     _OVERSAMPLED.clear()
     _PREPARED.clear()
     _SELECTED.clear()
-    _LIVE.clear()
 
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
@@ -169,12 +169,12 @@ def class_balance_after_oversampling(spark: SparkSession, data_dir: str) -> Data
 
 # ---- candidate fits ---------------------------------------------------------
 
-def _fit_candidate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    sel = _SELECTED.get((*input_version(spark, data_dir), 100))
+def _fit_candidate(spark: SparkSession, data_dir: str, name: str, boost_rounds: int = 100) -> DataFrame:
+    sel = _SELECTED.get((*input_version(spark, data_dir), boost_rounds))
     if sel is not None:
         return sel.predictions.where(F.col("model") == name).drop("model")
     over, test = split_and_oversample(prepare(spark, data_dir).vectors)
-    _, pred = holdout_predictions(name, over, test)
+    _, pred = holdout_predictions(name, over, test, boost_rounds)
     return pred
 
 
@@ -219,11 +219,14 @@ def select_best(spark: SparkSession, data_dir: str, boost_rounds: int = 100) ->
 def _fit_candidates(spark: SparkSession, data_dir: str, boost_rounds: int) -> Selection:
     prepared = prepare(spark, data_dir)
     over, test = split_and_oversample(prepared.vectors)
-    models, preds = {}, None
-    for name in CANDIDATES:
-        models[name], pred = holdout_predictions(name, over, test, boost_rounds)
-        pred = materialize(pred.withColumn("model", F.lit(name)))
-        preds = pred if preds is None else preds.unionByName(pred)
+
+    def candidate(name: str):
+        model, pred = holdout_predictions(name, over, test, boost_rounds)
+        return model, materialize(pred.withColumn("model", F.lit(name)))
+
+    fitted = side_by_side([partial(candidate, name) for name in CANDIDATES])
+    models = {name: model for name, (model, _) in zip(CANDIDATES, fitted)}
+    preds = reduce(DataFrame.unionByName, [pred for _, pred in fitted])
     comparison = materialize(compare_models(preds, "model"))
     # Three rows, one per candidate, decide which model is kept.
     f1 = {r["model"]: r["f1"] for r in comparison.select("model", "f1").collect()}
@@ -246,19 +249,19 @@ def cross_validate(vectors: DataFrame, name: str, k: int = 5, boost_rounds: int
                                      F.sha2(F.to_json(F.col("features")), 256)))
         vectors = materialize(over_all.drop("synthetic"))
     folded = materialize(folds_of(vectors, k))
-    rows = None
-    for f in range(k):
+
+    def score_fold(f: int) -> DataFrame:
         train = folded.where(F.col("fold") != f).drop("fold")
         test = folded.where(F.col("fold") == f).drop("fold")
         over = (materialize(smote(train, integer_dims=dims)) if resample == "inside"
                 else train.withColumn("synthetic", F.lit(False)))
         model = fit(name, over, boost_rounds=boost_rounds)
         pred = predict(model, test).withColumn("model", F.lit(name))
-        scored = binary_metrics(pred, "model").select(
+        return materialize(binary_metrics(pred, "model").select(
             F.lit(f).alias("fold"), "f1",
-            test.select(F.count(F.lit(1))).scalar().alias("test_rows"))
-        rows = scored if rows is None else rows.unionByName(scored)
-    rows = materialize(rows)
+            test.select(F.count(F.lit(1))).scalar().alias("test_rows")))
+
+    rows = reduce(DataFrame.unionByName, side_by_side([partial(score_fold, f) for f in range(k)]))
     stats = rows.agg(F.avg("f1").alias("f1_mean"), F.stddev_pop("f1").alias("f1_std"))
     return rows.select(F.col("fold").cast("int"), F.col("test_rows").cast("long"), "f1",
                        stats.select("f1_mean").scalar().alias("f1_mean"),
@@ -289,7 +292,6 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     if out_dir:
         table.write.mode("overwrite").option("header", True).csv(f"{out_dir}/comparison")
         save_bundle(f"{out_dir}/bundle", sel.prepared.codes, sel.model, sel.best)
-        _remember(f"{out_dir}/bundle", sel)
     return table
 
 
@@ -300,23 +302,18 @@ def train_credential_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the saved bundle -------------------------------------------------------
 
-def _remember(path: str, sel: Selection) -> None:
-    _LIVE[path] = sel
-
-
 def default_bundle_root(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return scratch_dir(spark, f"training-{tag}")
+    """Where models trained on the present files of ``data_dir`` are saved, for any session."""
+    _, *version = input_version(spark, data_dir)
+    return scratch_dir(spark, f"training-{hashlib.sha1(repr(version).encode()).hexdigest()[:12]}")
 
 
 def trained_bundle(spark: SparkSession, data_dir: str) -> str:
-    """Path of the saved best-model bundle for ``data_dir``, training it when absent."""
-    root = default_bundle_root(spark, data_dir)
-    path = f"{root}/bundle"
-    if path not in _LIVE:
+    """Path of the saved best-model bundle for ``data_dir``, training it only when absent."""
+    path = f"{default_bundle_root(spark, data_dir)}/bundle"
+    if not has_bundle(spark, path):
         sel = select_best(spark, data_dir)
         save_bundle(path, sel.prepared.codes, sel.model, sel.best)
-        _remember(path, sel)
     return path
 
 
@@ -335,8 +332,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_reloaded_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities from the reloaded bundle next to those of the live model."""
-    path = trained_bundle(spark, data_dir)
-    live = _LIVE[path]
+    live = select_best(spark, data_dir)
+    path = f"{default_bundle_root(spark, data_dir)}/reloaded"
+    save_bundle(path, live.prepared.codes, live.model, live.best)
     codes, model, _, _ = load_bundle(spark, path)
     vectors = build_vectors(live.prepared.learners, codes)
     reloaded = predict(model, vectors).select("learner_id", "probability")
@@ -367,14 +365,21 @@ def diagnose_feature_reliance(spark: SparkSession, data_dir: str,
                               boost_rounds: int = 100) -> DataFrame:
     """F1 and ROC AUC of all features, all but delivery type, and each feature alone."""
     vectors = prepare(spark, data_dir).vectors
-    sets = [("all", list(FEATURE_ORDER)),
-            (f"without_{DIAGNOSED_FEATURE}", [f for f in FEATURE_ORDER if f != DIAGNOSED_FEATURE])]
-    sets += [(f, [f]) for f in FEATURE_ORDER]
-    parts = None
-    for label, names in sets:
-        res = materialize(evaluate_subset(vectors, names, boost_rounds).select(
-            F.lit(label).alias("feature_set"), "f1", "roc_auc"))
-        parts = res if parts is None else parts.unionByName(res)
+    sets = {f"without_{DIAGNOSED_FEATURE}": [f for f in FEATURE_ORDER if f != DIAGNOSED_FEATURE]}
+    sets |= {f: [f] for f in FEATURE_ORDER}
+
+    def all_features() -> DataFrame:
+        # The boosted candidate itself, which a training run has fitted already.
+        pred = _fit_candidate(spark, data_dir, "boosted_trees", boost_rounds)
+        return compare_models(pred.withColumn("model", F.lit("all")), "model")
+
+    def scores(feature_set: str, evaluate: Callable[[], DataFrame]) -> DataFrame:
+        return materialize(evaluate().select(F.lit(feature_set).alias("feature_set"), "f1", "roc_auc"))
+
+    jobs = [partial(scores, "all", all_features)]
+    jobs += [partial(scores, label, partial(evaluate_subset, vectors, names, boost_rounds))
+             for label, names in sets.items()]
+    parts = reduce(DataFrame.unionByName, side_by_side(jobs))
     base = parts.where(F.col("feature_set") == "all").select("f1").scalar()
     drop = base - F.col("f1")
     return parts.select(
@@ -413,9 +418,9 @@ def score_learners(learners: DataFrame, codes: DataFrame, model) -> DataFrame:
 
 def predict_upload_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability and prediction of the saved best model for each uploaded learner."""
+    uploaded = _upload_table(spark, data_dir)
     codes, model, _, _ = load_bundle(spark, trained_bundle(spark, data_dir))
-    scored = score_learners(_upload_table(spark, data_dir), codes, model)
-    return scored.select("learner_id", "probability",
+    return score_learners(uploaded, codes, model).select("learner_id", "probability",
                          (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
 
@@ -454,9 +459,9 @@ def score_cleaned_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded files scored by the saved best model and ranked, upload layout."""
     from credscope.operators.reporting import UPLOAD_LAYOUT
+    uploaded = _upload_table(spark, data_dir)  # first, as it rejects files that lack columns
     codes, model, _, _ = load_bundle(spark, trained_bundle(spark, data_dir))
-    scored = score_learners(_upload_table(spark, data_dir), codes, model)
-    return rank_scored(scored, UPLOAD_LAYOUT)
+    return rank_scored(score_learners(uploaded, codes, model), UPLOAD_LAYOUT)
 
 
 def write_report(spark: SparkSession, data_dir: str, out_dir: str, run_date=None) -> DataFrame:

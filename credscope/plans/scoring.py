@@ -49,7 +49,7 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     line (negatives kept); otherwise days are derived from the dates, with
     negatives nulled, as in transcript cleaning.
     """
-    require_columns(uploads, ["learner_id"])
+    require_columns(uploads, ["learner_id", *ORDER_COLUMNS])
     present = [c for c in UPLOAD_TEXT_COLUMNS if c in uploads.columns]
     cols = [null_token(c).alias(c) for c in present]
     cols += [F.lit(None).cast("string").alias(c) for c in UPLOAD_TEXT_COLUMNS if c not in present]

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+JOBS_AT_A_TIME = 8
+
 # Largest table, in rows, that a join will broadcast after counting it.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -47,6 +54,12 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
+def side_by_side(jobs: Sequence[Callable[[], T]]) -> list[T]:
+    """Runs independent jobs from a few threads, so that small ones share the cluster; results in order."""
+    with ThreadPoolExecutor(JOBS_AT_A_TIME) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
 def scratch_dir(spark, name: str) -> str:
     """A folder for intermediate artefacts on shared storage.
 
