@@ -29,8 +29,9 @@ from credscope.llm.tables import stored
 COMMON = 500_000
 #: N-grams that a task counts at a time. One that is seen once among them isn't reported.
 _COUNTED = 4_000_000
-#: Parts that each set is divided into, by hash, to bound the difference of two sets.
-_PARTS = 8
+#: Bits of the hash that divide each set into parts, to bound the difference of two sets. Sets of
+#: unrelated texts are told apart by 64 parts up to some 3,000 n-grams.
+_PART_BITS = 6
 
 
 class _Sets:
@@ -100,14 +101,16 @@ def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     seen = np.where(known[at] == own, counts[at], 1) if len(known) else np.ones(len(own), np.int64)
                     first = len(own) - -(-percent * len(own) // 100) + 1
                     prefixes.append(own[np.argsort(seen, kind="stable")[:first]].view(np.int64))
-                    parts.append(np.bincount((own >> np.uint64(61)).astype(np.int64), minlength=_PARTS))
+                    sizes_of_parts = np.bincount((own >> np.uint64(64 - _PART_BITS)).astype(np.int64), minlength=1 << _PART_BITS)
+                    # Cut to the type's range, differences only get smaller, so the bound still holds.
+                    parts.append(np.minimum(sizes_of_parts, np.iinfo(np.int16).max).astype(np.int16))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()),
-                     pa.array(parts, pa.list_(pa.int32())), pa.array(prefixes, pa.list_(pa.int64()))],
+                     pa.array(parts, pa.list_(pa.int16())), pa.array(prefixes, pa.list_(pa.int64()))],
                     ["row", "set_key", "n", "parts", "prefix"])
 
     row = docs.schema["row"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"row {row}, set_key long, n int, parts array<int>, prefix array<long>")
+    return docs.mapInArrow(sign, f"row {row}, set_key long, n int, parts array<smallint>, prefix array<long>")
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -165,7 +168,12 @@ def _links(signed: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     """Links between sets that give the same groups as all pairs of similar sets."""
     prefixes = signed.where("prefix is not null")
     by_ngram = Window.partitionBy("ngram")
+    by_size = by_ngram.orderBy("n")
+    # If neither the next smaller nor the next larger set is near enough in size, none is.
+    has_near_size = ((100 * F.col("smaller") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("larger")))
     placed = (prefixes.select("set_key", "n", F.posexplode("prefix").alias("place", "ngram"))
+              .select("*", F.lag("n").over(by_size).alias("smaller"), F.lead("n").over(by_size).alias("larger"))
+              .where(has_near_size).drop("smaller", "larger")
               .select("*", F.min("set_key").over(by_ngram).alias("low"), F.max("set_key").over(by_ngram).alias("high"),
                       F.min(F.struct("place", "set_key")).over(by_ngram)["set_key"].alias("hub"))
               .where("low <> high").drop("low", "high").distinct())
@@ -173,7 +181,8 @@ def _links(signed: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     candidates = stored(placed.join(about.drop("digest"), "set_key"))
     same_ngram = (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.set_key") != F.col("b.set_key"))
     shared = stored(candidates.alias("a").join(candidates.alias("b"), same_ngram & _can_match(percent), "left_semi"))
-    sets = stored(_sets_of(texts, about.join(shared, "set_key", "left_semi").select("digest"), width))
+    wanted = stored(about.join(shared, "set_key", "left_semi").select("digest"))
+    sets = stored(_sets_of(texts, wanted, width))
 
     hubs = shared.where("set_key = hub").drop("hub")
     to_hub = stored(_pairs(shared.alias("a").join(hubs.alias("b"), same_ngram & _can_match(percent))))
