@@ -3,8 +3,8 @@
 Codes are 0-based positions of each category value in code-point order,
 fitted per feature on the learner table. A value never seen when fitting
 gets code 0, like the first value. The code table has one row per distinct
-category value, so it stays small however many learners there are; joins
-against it are broadcast after its size is checked.
+category value. Store it before encoding (``credscope.session.stored``): Spark
+then knows its size in bytes and broadcasts it only if it is small.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credscope.operators.rollup import CATEGORY_COLUMNS
-from credscope.session import BROADCAST_ROW_LIMIT
 
 NUMERIC_FEATURES = ("total_courses", "time_on_platform")
 FEATURE_ORDER = (*NUMERIC_FEATURES, *CATEGORY_COLUMNS)
@@ -36,12 +35,10 @@ def encode_categories(learners: DataFrame, codes: DataFrame,
                       features: Sequence[str] = CATEGORY_COLUMNS,
                       suffix: str = "_code") -> DataFrame:
     """Adds ``<feature><suffix>`` codes; unseen text gets 0. The text columns stay."""
-    small = codes.count() <= BROADCAST_ROW_LIMIT
     out = learners
     for f in features:
         table = codes.where(F.col("feature") == f).select(
             F.col("value").alias(f"_v_{f}"), F.col("code").alias(f"_c_{f}"))
-        table = F.broadcast(table) if small else table
         out = (out.join(table, out[f].eqNullSafe(table[f"_v_{f}"]), "left")
                .withColumn(f"{f}{suffix}", F.coalesce(F.col(f"_c_{f}"), F.lit(0)).cast("int"))
                .drop(f"_v_{f}", f"_c_{f}"))
@@ -62,10 +59,7 @@ def encode_long(learners: DataFrame, codes: DataFrame,
     """One row per learner and feature: value, code (0 when unseen) and whether it was seen."""
     stacked = learners.select("learner_id", F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features])))
-    small = codes.count() <= BROADCAST_ROW_LIMIT
-    table = codes.select("feature", "value", "code")
-    table = F.broadcast(table) if small else table
-    joined = stacked.join(table, ["feature", "value"], "left")
+    joined = stacked.join(codes.select("feature", "value", "code"), ["feature", "value"], "left")
     return joined.select("learner_id", "feature", "value",
                          F.coalesce(F.col("code"), F.lit(0)).cast("int").alias("code"),
                          F.col("code").isNotNull().alias("seen"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credscope.operators.ranking import running_totals
-from credscope.session import join_small, materialize
+from credscope.session import materialize
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -125,7 +125,7 @@ def roc_curve(pred: DataFrame, model: str = "model", drop_intermediate: bool = T
         partition_by=[model])
     totals = per_score.groupBy(model).agg(F.sum("pos").alias("npos"), F.sum("neg").alias("nneg"),
                                           F.count(F.lit(1)).alias("m"))
-    pts = join_small(cum, totals, model)
+    pts = cum.join(F.broadcast(totals), model)  # one row per model
     if drop_intermediate:
         prev = pts.select(model, (F.col("idx") + 1).alias("idx"),
                           F.col("tps").alias("tps_prev"), F.col("fps").alias("fps_prev"))

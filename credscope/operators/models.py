@@ -15,12 +15,12 @@ from pyspark.ml.classification import (
     GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel,
     RandomForestClassificationModel, RandomForestClassifier,
 )
-from pyspark.errors import AnalysisException
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credscope.operators.encoding import FEATURE_ORDER
+from credscope.sources.tables import read_if_written
 
 CANDIDATES = ("logistic_regression", "random_forest", "boosted_trees")
 MIN_LEAF_ROWS = 16
@@ -98,22 +98,24 @@ def importances(model, names: Sequence[str] = FEATURE_ORDER) -> list[tuple[str,
 
 def save_bundle(path: str, codes: DataFrame, model, model_name: str,
                 feature_order: Sequence[str] = FEATURE_ORDER) -> None:
-    """Writes category codes, the fitted model and the feature order under ``path``."""
+    """Writes category codes, the fitted model and the feature order under ``path``, a new folder."""
     spark = codes.sparkSession
-    codes.write.mode("overwrite").parquet(f"{path}/codes")
-    model.write().overwrite().save(f"{path}/model")
+    codes.write.parquet(f"{path}/codes")
+    model.write().save(f"{path}/model")
     meta = json.dumps({"model": model_name, "features": list(feature_order)})
-    spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+    spark.createDataFrame([(meta,)], "meta string").write.json(f"{path}/meta")
 
 
-def has_bundle(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a whole bundle; its description is written last."""
-    try:
-        return not spark.read.text(f"{path}/meta").isEmpty()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
+def register_bundle(spark: SparkSession, root: str, path: str) -> None:
+    """Notes under ``root`` that the bundle at ``path`` is whole and ready for use."""
+    spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at")).write.mode(
+        "append").parquet(f"{root}/bundles")
+
+
+def latest_bundle(spark: SparkSession, root: str) -> str | None:
+    """Path of the bundle that was registered last under ``root``, or None."""
+    bundles = read_if_written(spark, f"{root}/bundles")
+    return bundles.agg(F.max_by("path", "saved_at")).first()[0] if bundles else None
 
 
 def load_bundle(spark: SparkSession, path: str):

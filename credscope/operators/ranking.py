@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from credscope.session import join_small, materialize
+from credscope.session import materialize
 
 _PART = "_range_part"
 
@@ -51,7 +51,8 @@ def running_totals(df: DataFrame, order_by: Sequence[Column], sums: Mapping[str,
     upto = Window.partitionBy(_PART, *partition_by).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(w).over(upto).alias(f"_l{w}") for w in weights])
-    joined = join_small(local, offsets, [_PART, *partition_by], "inner")
+    # The windows above have already partitioned the rows by the keys of this join.
+    joined = local.join(offsets, [_PART, *partition_by])
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"_l{w}") + F.col(f"_o{w}")).alias(name)

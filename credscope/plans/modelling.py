@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +20,14 @@ from credscope.operators.encoding import (
 )
 from credscope.operators.evaluation import binary_metrics, classification_report, compare_models
 from credscope.operators.models import (
-    CANDIDATES, TREE_MODELS, fit, has_bundle, importances, load_bundle, predict, save_bundle,
+    CANDIDATES, TREE_MODELS, fit, importances, latest_bundle, load_bundle, predict, register_bundle, save_bundle,
 )
 from credscope.operators.sampling import (
     approx_neighbours, minority_label, nearest_neighbours, smote, stratified_folds as folds_of,
     stratified_split,
 )
 from credscope.plans.preparation import prepare_learner_table
-from credscope.session import materialize, scratch_dir, side_by_side
+from credscope.session import materialize, scratch_dir, side_by_side, stored
 from credscope.sources.tables import read_table
 
 INTEGER_FEATURES = tuple(f for f in FEATURE_ORDER if f != "time_on_platform")
@@ -36,44 +36,67 @@ RELIANCE_LIMIT = 0.15
 SUBSET_EXAMPLE = ("total_courses", "age")
 
 
-@dataclass
-class Prepared:
-    learners: DataFrame
-    codes: DataFrame
-    vectors: DataFrame
+class TrainingRun:
+    """One training run: the learner table, its split and the fitted candidates.
 
+    Each part is computed when it is first asked for and belongs to this object alone, so
+    jobs share work only if they are given the same run. ``learners`` is the learner table,
+    if an earlier step has written it; else it is prepared from ``data_dir``.
+    """
 
-# Prepared tables and fitted selections are kept for the life of the application,
-# keyed by the input files: the model jobs share one fit, as they would share a
-# saved model, and new or changed files give a new one.
-_PREPARED: dict[tuple, Prepared] = {}
-_SELECTED: dict[tuple, "Selection"] = {}
+    def __init__(self, spark: SparkSession, data_dir: str, boost_rounds: int = 100, learners: DataFrame | None = None):
+        self.boost_rounds = boost_rounds
+        self.learners = materialize(prepare_learner_table(spark, data_dir)) if learners is None else learners
+        self._fitted: dict[str, tuple] = {}
 
+    @cached_property
+    def codes(self) -> DataFrame:
+        return stored(fit_category_codes(self.learners))
 
-def input_version(spark: SparkSession, data_dir: str) -> tuple:
-    """Tells the application and the state of the files that training reads."""
-    version = []
-    for name in ("transcript_rows", "credential_awards"):
-        files = read_table(spark, data_dir, name).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        version.append(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
-    return spark.sparkContext.applicationId, data_dir, *version
+    @cached_property
+    def vectors(self) -> DataFrame:
+        return materialize(build_vectors(self.learners, self.codes))
+
+    @cached_property
+    def parts(self) -> tuple[DataFrame, DataFrame]:
+        """The oversampled training rows and the hold-out rows."""
+        return split_and_oversample(self.vectors)
+
+    def fitted(self, *names: str) -> list[tuple]:
+        """(model, hold-out predictions) of each named candidate, fitted side by side if new."""
+        over, test = self.parts
+
+        def candidate(name: str) -> tuple:
+            model, pred = holdout_predictions(name, over, test, self.boost_rounds)
+            return model, materialize(pred.withColumn("model", F.lit(name)))
 
+        new = [name for name in names if name not in self._fitted]
+        self._fitted |= zip(new, side_by_side([partial(candidate, name) for name in new]))
+        return [self._fitted[name] for name in names]
 
-def forget_trained() -> None:
-    _OVERSAMPLED.clear()
-    _PREPARED.clear()
-    _SELECTED.clear()
+    @cached_property
+    def predictions(self) -> DataFrame:
+        """Hold-out predictions of all candidates."""
+        return reduce(DataFrame.unionByName, [pred for _, pred in self.fitted(*CANDIDATES)])
 
+    @cached_property
+    def comparison(self) -> DataFrame:
+        return materialize(compare_models(self.predictions, "model"))
 
-def prepare(spark: SparkSession, data_dir: str) -> Prepared:
-    key = input_version(spark, data_dir)
-    if key not in _PREPARED:
-        learners = materialize(prepare_learner_table(spark, data_dir))
-        codes = materialize(fit_category_codes(learners))
-        vectors = materialize(build_vectors(learners, codes))
-        _PREPARED[key] = Prepared(learners, codes, vectors)
-    return _PREPARED[key]
+    @cached_property
+    def best(self) -> str:
+        """The candidate with the highest hold-out F1; a tie goes to the earlier one."""
+        # Three rows, one per candidate, decide which model is kept.
+        f1 = {r["model"]: r["f1"] for r in self.comparison.select("model", "f1").collect()}
+        return max(CANDIDATES, key=lambda m: (f1[m], -CANDIDATES.index(m)))
+
+    @property
+    def model(self):
+        return self.fitted(self.best)[0][0]
+
+    def save(self, path: str) -> None:
+        """Writes the codes, the best model and the feature order as a bundle."""
+        save_bundle(path, self.codes, self.model, self.best)
 
 
 def _subset(vectors: DataFrame, names) -> DataFrame:
@@ -85,23 +108,12 @@ def _integer_dims(names) -> tuple[int, ...]:
     return tuple(i for i, n in enumerate(names) if n in INTEGER_FEATURES)
 
 
-_OVERSAMPLED: dict[tuple[int, tuple[str, ...]], tuple[DataFrame, DataFrame, DataFrame]] = {}
-
-
-def split_and_oversample(vectors: DataFrame, names=FEATURE_ORDER):
-    """(oversampled training rows, hold-out rows) for the features ``names``.
-
-    Kept per vectors table, so the candidates of one data folder share it.
-    """
-    key = (id(vectors), tuple(names))
-    if key not in _OVERSAMPLED:
-        split = materialize(stratified_split(vectors))
-        train = split.where(~F.col("is_test")).drop("is_test")
-        test = split.where(F.col("is_test")).drop("is_test")
-        over = materialize(smote(train, integer_dims=_integer_dims(names)))
-        _OVERSAMPLED[key] = (over, test, vectors)
-    over, test, _ = _OVERSAMPLED[key]
-    return over, test
+def split_and_oversample(vectors: DataFrame, names=FEATURE_ORDER) -> tuple[DataFrame, DataFrame]:
+    """(oversampled training rows, hold-out rows) for the features ``names``."""
+    split = materialize(stratified_split(vectors))
+    train = split.where(~F.col("is_test")).drop("is_test")
+    test = split.where(F.col("is_test")).drop("is_test")
+    return materialize(smote(train, integer_dims=_integer_dims(names))), test
 
 
 def holdout_predictions(name: str, over: DataFrame, test: DataFrame, boost_rounds: int = 100):
@@ -121,20 +133,20 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven numeric model inputs of each learner, with the label."""
     learners = prepare_learner_table(spark, data_dir)
-    return build_vectors(learners, fit_category_codes(learners))
+    return build_vectors(learners, stored(fit_category_codes(learners)))
 
 
 # ---- splits, neighbours and oversampling -----------------------------------
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 stratified hold-out split with exact sizes."""
-    vectors = prepare(spark, data_dir).vectors
+    vectors = TrainingRun(spark, data_dir).vectors
     return stratified_split(vectors).select("learner_id", "label", "is_test")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five stratified cross-validation folds."""
-    vectors = prepare(spark, data_dir).vectors
+    vectors = TrainingRun(spark, data_dir).vectors
     return folds_of(vectors, k).select("learner_id", "label", "fold")
 
 
@@ -145,23 +157,23 @@ def _minority_rows(vectors: DataFrame) -> DataFrame:
 
 def minority_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Exact five nearest minority-class neighbours of each minority learner."""
-    return nearest_neighbours(_minority_rows(prepare(spark, data_dir).vectors), k)
+    return nearest_neighbours(_minority_rows(TrainingRun(spark, data_dir).vectors), k)
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Approximate five nearest minority-class neighbours by random-projection LSH."""
-    return approx_neighbours(_minority_rows(prepare(spark, data_dir).vectors), k)
+    return approx_neighbours(_minority_rows(TrainingRun(spark, data_dir).vectors), k)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training learners plus synthetic minority rows until the classes are equal."""
-    over, _ = split_and_oversample(prepare(spark, data_dir).vectors)
+    over, _ = TrainingRun(spark, data_dir).parts
     return over.select("learner_id", "features", "label", "synthetic")
 
 
 def class_balance_after_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per label before and after oversampling."""
-    over, _ = split_and_oversample(prepare(spark, data_dir).vectors)
+    over, _ = TrainingRun(spark, data_dir).parts
     return over.groupBy(F.col("label").cast("int").alias("earned_credential")).agg(
         F.count_if(~F.col("synthetic")).alias("rows_before"),
         F.count(F.lit(1)).alias("rows_after"))
@@ -169,13 +181,8 @@ def class_balance_after_oversampling(spark: SparkSession, data_dir: str) -> Data
 
 # ---- candidate fits ---------------------------------------------------------
 
-def _fit_candidate(spark: SparkSession, data_dir: str, name: str, boost_rounds: int = 100) -> DataFrame:
-    sel = _SELECTED.get((*input_version(spark, data_dir), boost_rounds))
-    if sel is not None:
-        return sel.predictions.where(F.col("model") == name).drop("model")
-    over, test = split_and_oversample(prepare(spark, data_dir).vectors)
-    _, pred = holdout_predictions(name, over, test, boost_rounds)
-    return pred
+def _fit_candidate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return TrainingRun(spark, data_dir).fitted(name)[0][1].drop("model")
 
 
 def fit_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,41 +206,6 @@ def model_classification_report(spark: SparkSession, data_dir: str) -> DataFrame
     return classification_report(predictions).drop("model")
 
 
-@dataclass
-class Selection:
-    prepared: Prepared
-    comparison: DataFrame
-    best: str
-    model: object
-    predictions: DataFrame
-
-
-def select_best(spark: SparkSession, data_dir: str, boost_rounds: int = 100) -> Selection:
-    """Fits every candidate on the same split and picks the highest hold-out F1."""
-    key = (*input_version(spark, data_dir), boost_rounds)
-    if key not in _SELECTED:
-        _SELECTED[key] = _fit_candidates(spark, data_dir, boost_rounds)
-    return _SELECTED[key]
-
-
-def _fit_candidates(spark: SparkSession, data_dir: str, boost_rounds: int) -> Selection:
-    prepared = prepare(spark, data_dir)
-    over, test = split_and_oversample(prepared.vectors)
-
-    def candidate(name: str):
-        model, pred = holdout_predictions(name, over, test, boost_rounds)
-        return model, materialize(pred.withColumn("model", F.lit(name)))
-
-    fitted = side_by_side([partial(candidate, name) for name in CANDIDATES])
-    models = {name: model for name, (model, _) in zip(CANDIDATES, fitted)}
-    preds = reduce(DataFrame.unionByName, [pred for _, pred in fitted])
-    comparison = materialize(compare_models(preds, "model"))
-    # Three rows, one per candidate, decide which model is kept.
-    f1 = {r["model"]: r["f1"] for r in comparison.select("model", "f1").collect()}
-    best = max(CANDIDATES, key=lambda m: (f1[m], -CANDIDATES.index(m)))
-    return Selection(prepared, comparison, best, models[best], preds)
-
-
 def cross_validate(vectors: DataFrame, name: str, k: int = 5, boost_rounds: int = 100,
                    resample: str = "inside") -> DataFrame:
     """Refits ``name`` on k stratified folds and scores each held-out fold.
@@ -270,50 +242,61 @@ def cross_validate(vectors: DataFrame, name: str, k: int = 5, boost_rounds: int
 
 def cross_validate_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 of the selected model on five stratified folds, with mean and population std."""
-    sel = select_best(spark, data_dir)
-    return cross_validate(sel.prepared.vectors, sel.best)
+    run = TrainingRun(spark, data_dir)
+    return cross_validate(run.vectors, run.best)
 
 
-def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 boost_rounds: int = 100) -> DataFrame:
+def run_training(run: TrainingRun, out_dir: str | None = None) -> DataFrame:
     """Compares the candidates, cross-validates the best and saves the bundle.
 
     With ``out_dir``, the comparison table (unrounded) is written to
-    ``out_dir/comparison`` and the bundle to ``out_dir/bundle``.
+    ``out_dir/comparison`` and the bundle to ``out_dir/bundle``, both new folders.
     """
-    sel = select_best(spark, data_dir, boost_rounds)
-    cv = cross_validate(sel.prepared.vectors, sel.best, boost_rounds=boost_rounds)
+    cv = cross_validate(run.vectors, run.best, boost_rounds=run.boost_rounds)
     stats = cv.agg(F.first("f1_mean").alias("m"), F.first("f1_std").alias("s"))
-    table = sel.comparison.select(
+    table = materialize(run.comparison.select(
         "model", "accuracy", "precision", "recall", "f1", "roc_auc",
-        (F.col("model") == F.lit(sel.best)).alias("is_best"),
+        (F.col("model") == F.lit(run.best)).alias("is_best"),
         stats.select("m").scalar().alias("cv_f1_mean"),
-        stats.select("s").scalar().alias("cv_f1_std"))
+        stats.select("s").scalar().alias("cv_f1_std")))
     if out_dir:
-        table.write.mode("overwrite").option("header", True).csv(f"{out_dir}/comparison")
-        save_bundle(f"{out_dir}/bundle", sel.prepared.codes, sel.model, sel.best)
+        table.write.option("header", True).csv(f"{out_dir}/comparison")
+        run.save(f"{out_dir}/bundle")
     return table
 
 
 def train_credential_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out comparison of the three candidates with the best one's CV F1."""
-    return run_training(spark, data_dir, default_bundle_root(spark, data_dir))
+    root = training_root(spark, data_dir)
+    out_dir = f"{root}/{uuid4().hex}"
+    table = run_training(TrainingRun(spark, data_dir), out_dir)
+    register_bundle(spark, root, f"{out_dir}/bundle")
+    return table
 
 
 # ---- the saved bundle -------------------------------------------------------
 
-def default_bundle_root(spark: SparkSession, data_dir: str) -> str:
-    """Where models trained on the present files of ``data_dir`` are saved, for any session."""
-    _, *version = input_version(spark, data_dir)
+def training_root(spark: SparkSession, data_dir: str) -> str:
+    """Where models trained on the present files of ``data_dir`` are saved, for any session.
+
+    New or changed files give another folder, so no model outlives the data it was trained on.
+    """
+    version = []
+    for name in ("transcript_rows", "credential_awards"):
+        files = read_table(spark, data_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        version.append(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
     return scratch_dir(spark, f"training-{hashlib.sha1(repr(version).encode()).hexdigest()[:12]}")
 
 
 def trained_bundle(spark: SparkSession, data_dir: str) -> str:
     """Path of the saved best-model bundle for ``data_dir``, training it only when absent."""
-    path = f"{default_bundle_root(spark, data_dir)}/bundle"
-    if not has_bundle(spark, path):
-        sel = select_best(spark, data_dir)
-        save_bundle(path, sel.prepared.codes, sel.model, sel.best)
+    root = training_root(spark, data_dir)
+    path = latest_bundle(spark, root)
+    if path is None:
+        path = f"{root}/{uuid4().hex}/bundle"
+        TrainingRun(spark, data_dir).save(path)
+        register_bundle(spark, root, path)
     return path
 
 
@@ -332,13 +315,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_reloaded_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities from the reloaded bundle next to those of the live model."""
-    live = select_best(spark, data_dir)
-    path = f"{default_bundle_root(spark, data_dir)}/reloaded"
-    save_bundle(path, live.prepared.codes, live.model, live.best)
+    live = TrainingRun(spark, data_dir)
+    path = f"{training_root(spark, data_dir)}/{uuid4().hex}/bundle"
+    live.save(path)
     codes, model, _, _ = load_bundle(spark, path)
-    vectors = build_vectors(live.prepared.learners, codes)
+    vectors = build_vectors(live.learners, codes)
     reloaded = predict(model, vectors).select("learner_id", "probability")
-    in_memory = predict(live.model, live.prepared.vectors).select(
+    in_memory = predict(live.model, live.vectors).select(
         "learner_id", F.col("probability").alias("live_probability"))
     return reloaded.join(in_memory, "learner_id")
 
@@ -358,26 +341,30 @@ def evaluate_subset(vectors: DataFrame, names, boost_rounds: int = 100,
 def evaluate_feature_subset(spark: SparkSession, data_dir: str,
                             names=SUBSET_EXAMPLE) -> DataFrame:
     """Boosted-tree F1 and ROC AUC using only the features ``names``."""
-    return evaluate_subset(prepare(spark, data_dir).vectors, list(names))
+    return evaluate_subset(TrainingRun(spark, data_dir).vectors, list(names))
 
 
-def diagnose_feature_reliance(spark: SparkSession, data_dir: str,
-                              boost_rounds: int = 100) -> DataFrame:
+def diagnose_feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 and ROC AUC of all features, all but delivery type, and each feature alone."""
-    vectors = prepare(spark, data_dir).vectors
+    return feature_reliance(TrainingRun(spark, data_dir))
+
+
+def feature_reliance(run: TrainingRun) -> DataFrame:
+    """How F1 and ROC AUC of the boosted trees change with the features they may use."""
+    vectors = run.vectors
+    run.parts  # computed before the jobs below ask for it from several threads
     sets = {f"without_{DIAGNOSED_FEATURE}": [f for f in FEATURE_ORDER if f != DIAGNOSED_FEATURE]}
     sets |= {f: [f] for f in FEATURE_ORDER}
 
     def all_features() -> DataFrame:
         # The boosted candidate itself, which a training run has fitted already.
-        pred = _fit_candidate(spark, data_dir, "boosted_trees", boost_rounds)
-        return compare_models(pred.withColumn("model", F.lit("all")), "model")
+        return compare_models(run.fitted("boosted_trees")[0][1], "model")
 
     def scores(feature_set: str, evaluate: Callable[[], DataFrame]) -> DataFrame:
         return materialize(evaluate().select(F.lit(feature_set).alias("feature_set"), "f1", "roc_auc"))
 
     jobs = [partial(scores, "all", all_features)]
-    jobs += [partial(scores, label, partial(evaluate_subset, vectors, names, boost_rounds))
+    jobs += [partial(scores, label, partial(evaluate_subset, vectors, names, run.boost_rounds))
              for label, names in sets.items()]
     parts = reduce(DataFrame.unionByName, side_by_side(jobs))
     base = parts.where(F.col("feature_set") == "all").select("f1").scalar()
@@ -397,7 +384,7 @@ def _upload_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_upload_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training category codes applied to uploaded learners; unseen text gets 0."""
-    codes = fit_category_codes(prepare_learner_table(spark, data_dir))
+    codes = stored(fit_category_codes(prepare_learner_table(spark, data_dir)))
     return encode_long(_upload_table(spark, data_dir), codes)
 
 
@@ -451,9 +438,9 @@ def score_cleaned_lines(cleaned: DataFrame, codes: DataFrame, model,
 
 def score_cleaned_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned transcripts scored by the saved best model and ranked, batch layout."""
-    from credscope.plans.cleaning import clean_transcript_exports
+    from credscope.plans.cleaning import clean_lines
     codes, model, _, _ = load_bundle(spark, trained_bundle(spark, data_dir))
-    return score_cleaned_lines(clean_transcript_exports(spark, data_dir), codes, model)
+    return score_cleaned_lines(clean_lines(read_table(spark, data_dir, "transcript_rows")), codes, model)
 
 
 def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,8 +451,8 @@ def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_scored(score_learners(uploaded, codes, model), UPLOAD_LAYOUT)
 
 
-def write_report(spark: SparkSession, data_dir: str, out_dir: str, run_date=None) -> DataFrame:
-    """Scores the batch and writes the three report parts under ``run_date``; returns the summary."""
+def write_report(ranked: DataFrame, out_dir: str, run_date=None) -> DataFrame:
+    """Writes the three report parts of a ranked batch under ``run_date``; returns the summary."""
     import datetime as dt
 
     from credscope.functions.scoring import BAND_HIGH
@@ -473,7 +460,7 @@ def write_report(spark: SparkSession, data_dir: str, out_dir: str, run_date=None
     from credscope.sources.sinks import write_report_parts
 
     run_date = run_date or dt.date(2026, 7, 1)
-    ranked = materialize(score_cleaned_batch(spark, data_dir))
+    ranked = materialize(ranked)
     summary = materialize(priority_summary(ranked, run_date, "batch"))
     write_report_parts(out_dir, run_date, ranked, filter_bands(ranked, [BAND_HIGH]), summary)
     return summary
@@ -481,8 +468,7 @@ def write_report(spark: SparkSession, data_dir: str, out_dir: str, run_date=None
 
 def write_outreach_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the dated three-part outreach report and returns its summary rows."""
-    root = default_bundle_root(spark, data_dir)
-    return write_report(spark, data_dir, f"{root}/report")
+    return write_report(score_cleaned_batch(spark, data_dir), scratch_dir(spark, f"report/{uuid4().hex}"))
 
 
 # ---- the trained candidates on the hold-out ---------------------------------
@@ -490,7 +476,7 @@ def write_outreach_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points of every trained candidate on the shared hold-out."""
     from credscope.operators.evaluation import roc_curve
-    return roc_curve(select_best(spark, data_dir).predictions, "model")
+    return roc_curve(TrainingRun(spark, data_dir).predictions, "model")
 
 
 def best_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -502,8 +488,8 @@ def best_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame
     from pyspark.sql import Window
 
     from credscope.operators.evaluation import confusion_matrix
-    sel = select_best(spark, data_dir)
-    cells = confusion_matrix(sel.predictions.where(F.col("model") == sel.best), "model")
+    run = TrainingRun(spark, data_dir)
+    cells = confusion_matrix(run.predictions.where(F.col("model") == run.best), "model")
     per_class = Window.partitionBy("model", "actual")
     return cells.withColumn("share_of_actual", F.try_divide(
         F.col("learners").cast("double"), F.sum("learners").over(per_class)))

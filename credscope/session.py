@@ -1,21 +1,18 @@
-"""Session-level helpers: lineage cuts and size-checked broadcasts."""
+"""Session-level helpers: lineage cuts, stored intermediates and shared folders."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 T = TypeVar("T")
 JOBS_AT_A_TIME = 8
 
-# Largest table, in rows, that a join will broadcast after counting it.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def checkpoint_dir(df: DataFrame) -> str | None:
     """The shared checkpoint folder named by the session, registered on first use."""
@@ -46,12 +43,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Joins, broadcasting ``small`` only after counting it under ``limit`` rows."""
-    if small.count() <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared scratch folder as Parquet, and read back.
+
+    The rows are then fixed, whatever happens to executors, columns can be pruned, and
+    joins know the table's true size: Spark broadcasts it only below its own limit in
+    bytes. The files stay until that folder is cleaned.
+    """
+    path = scratch_dir(df.sparkSession, f"stored/{uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def side_by_side(jobs: Sequence[Callable[[], T]]) -> list[T]:

@@ -47,4 +47,4 @@ def test_unreadable_commit_log_is_not_an_empty_one(spark, scratch_dir):
             os.truncate(f"{table.log_path}/{name}", 0)
     with pytest.raises(Exception):
         VersionedTable(spark, table.root).merge("b", lambda old: spark.range(9).toDF("id"))
-    assert not os.path.exists(f"{table.root}/v=00000002")
+    assert not [name for name in os.listdir(table.root) if name.startswith("v00000002")]

@@ -12,7 +12,7 @@ from credscope.plans import modelling
 
 @pytest.fixture(scope="module")
 def selection(spark, data_root):
-    return modelling.select_best(spark, f"{data_root}/sf0.01")
+    return modelling.TrainingRun(spark, f"{data_root}/sf0.01")
 
 
 def test_every_candidate_clears_the_auc_floor(selection):
@@ -27,26 +27,26 @@ def test_every_candidate_clears_the_auc_floor(selection):
 
 
 def test_predictions_agree_with_probabilities(selection):
-    pred = predict(selection.model, selection.prepared.vectors).collect()
+    pred = predict(selection.model, selection.vectors).collect()
     assert all(0.0 <= r["probability"] <= 1.0 for r in pred)
     assert all(r["prediction"] == int(r["probability"] > 0.5) for r in pred)
 
 
 def test_bundle_round_trip(spark, selection, scratch_dir):
     path = f"{scratch_dir}/bundle"
-    save_bundle(path, selection.prepared.codes, selection.model, selection.best)
+    save_bundle(path, selection.codes, selection.model, selection.best)
     codes, model, name, order = load_bundle(spark, path)
     assert name == selection.best and order[0] == "total_courses"
-    live = {r[0]: r[1] for r in predict(selection.model, selection.prepared.vectors).select(
+    live = {r[0]: r[1] for r in predict(selection.model, selection.vectors).select(
         "learner_id", "probability").collect()}
-    loaded = {r[0]: r[1] for r in predict(model, selection.prepared.vectors).select(
+    loaded = {r[0]: r[1] for r in predict(model, selection.vectors).select(
         "learner_id", "probability").collect()}
     assert live == loaded
-    assert sorted(codes.collect()) == sorted(selection.prepared.codes.collect())
+    assert sorted(codes.collect()) == sorted(selection.codes.collect())
 
 
 def test_logistic_fit_ignores_partitioning(spark, selection):
-    vectors = selection.prepared.vectors
+    vectors = selection.vectors
     a = fit("logistic_regression", vectors.repartition(1))
     b = fit("logistic_regression", vectors.repartition(6))
     pa = predict(a, vectors).select("learner_id", F.col("probability").alias("a"))
@@ -59,7 +59,7 @@ def test_logistic_fit_ignores_partitioning(spark, selection):
 
 @pytest.mark.parametrize("resample", ["inside", "before"])
 def test_cross_validation_folds(spark, data_root, resample):
-    vectors = modelling.prepare(spark, f"{data_root}/sf0.001").vectors
+    vectors = modelling.TrainingRun(spark, f"{data_root}/sf0.001").vectors
     rows = modelling.cross_validate(vectors, "logistic_regression", k=5, resample=resample).collect()
     assert sorted(r["fold"] for r in rows) == [0, 1, 2, 3, 4]
     assert all(0.0 <= r["f1"] <= 1.0 for r in rows)

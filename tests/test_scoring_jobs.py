@@ -15,7 +15,6 @@ from credscope.sources.tables import MissingColumnsError
 def test_a_later_session_scores_without_fitting(spark, data_root, monkeypatch):
     data = f"{data_root}/sf0.001"
     modelling.trained_bundle(spark, data)
-    modelling.forget_trained()
 
     def no_fit(*args, **kwargs):
         raise AssertionError("a model was fitted although one is saved")
