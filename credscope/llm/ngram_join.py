@@ -156,7 +156,8 @@ def _pairs(joined: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+    """The pairs whose whole sets are similar enough. Only the sets of these pairs are shuffled."""
+    sets = sets.join(pairs.select(F.explode(F.array("x", "y")).alias("set_key")), "set_key", "left_semi")
     left = sets.select(F.col("set_key").alias("x"), F.col("ngrams").alias("xs"))
     right = sets.select(F.col("set_key").alias("y"), F.col("ngrams").alias("ys"))
     shared = pairs.join(left, "x").join(right, "y").select(
@@ -194,7 +195,7 @@ def _links(signed: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
                    .where("low <> high").select("ngram", "set_key", "n", "place", "parts", "grp"))
     rest = _pairs(apart.alias("a").join(apart.alias("b"), same_ngram & (F.col("a.set_key") < F.col("b.set_key"))
                                         & (F.col("a.grp") != F.col("b.grp")) & _can_match(percent)))
-    return first.unionByName(_verified(rest.join(to_hub, ["x", "y"], "left_anti"), sets, percent))
+    return first.unionByName(_verified(stored(rest.join(to_hub, ["x", "y"], "left_anti")), sets, percent))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
