@@ -32,6 +32,15 @@ _COUNTED = 4_000_000
 #: Bits of the hash that divide each set into parts, to bound the difference of two sets. Sets of
 #: unrelated texts are told apart by 64 parts up to some 3,000 n-grams.
 _PART_BITS = 6
+#: Sets of more n-grams are also divided finely, which tells them apart up to some 50,000.
+_LONG, _FINE_BITS = 1_000, 10
+
+
+def _part_sizes(own: np.ndarray, bits: int) -> np.ndarray:
+    """How many n-grams each of the parts holds that the first bits of the hash divide the set into."""
+    sizes = np.bincount((own >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    # Cut to the type's range, differences only get smaller, so bounds on them still hold.
+    return np.minimum(sizes, np.iinfo(np.int16).max).astype(np.int16)
 
 
 class _Sets:
@@ -78,7 +87,7 @@ def _common_ngrams(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Adds to ``docs`` (row, text) each set's key, size, parts and prefix, without the text.
+    """Adds to ``docs`` (row, text) each set's key, size, parts, fine parts and prefix, without the text.
 
     Only the first document of a task that has some set carries its prefix.
     """
@@ -89,28 +98,28 @@ def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
         known, counts = common.value
         for batch in batches:
             for part in slices(batch, "text"):
-                keys, sizes, parts, prefixes = [], [], [], []
+                keys, sizes, parts, fine, prefixes = [], [], [], [], []
                 for own, key, is_new in sets.of(part.column("text")):
                     keys.append(key)
                     sizes.append(len(own))
                     if not is_new:
                         parts.append(None)
+                        fine.append(None)
                         prefixes.append(None)
                         continue
                     at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
                     seen = np.where(known[at] == own, counts[at], 1) if len(known) else np.ones(len(own), np.int64)
                     first = len(own) - -(-percent * len(own) // 100) + 1
                     prefixes.append(own[np.argsort(seen, kind="stable")[:first]].view(np.int64))
-                    sizes_of_parts = np.bincount((own >> np.uint64(64 - _PART_BITS)).astype(np.int64), minlength=1 << _PART_BITS)
-                    # Cut to the type's range, differences only get smaller, so the bound still holds.
-                    parts.append(np.minimum(sizes_of_parts, np.iinfo(np.int16).max).astype(np.int16))
+                    parts.append(_part_sizes(own, _PART_BITS))
+                    fine.append(_part_sizes(own, _FINE_BITS) if len(own) > _LONG else None)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()),
-                     pa.array(parts, pa.list_(pa.int16())), pa.array(prefixes, pa.list_(pa.int64()))],
-                    ["row", "set_key", "n", "parts", "prefix"])
+                     pa.array(parts, pa.list_(pa.int16())), pa.array(fine, pa.list_(pa.int16())),
+                     pa.array(prefixes, pa.list_(pa.int64()))], ["row", "set_key", "n", "parts", "fine", "prefix"])
 
     row = docs.schema["row"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"row {row}, set_key long, n int, parts array<smallint>, prefix array<long>")
+    return docs.mapInArrow(sign, f"row {row}, set_key long, n int, parts array<smallint>, fine array<smallint>, prefix array<long>")
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -137,6 +146,16 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return chosen.mapInArrow(build, "set_key long, ngrams array<long>")
 
 
+def _least_difference(a: str, b: str) -> Column:
+    """By how many n-grams two sets differ at least, given the sizes of their parts."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+
+
+def _needed(a: str, b: str, percent: int) -> Column:
+    """How many n-grams sets of two sizes must share to be similar enough."""
+    return F.ceil(F.lit(percent) * (F.col(a) + F.col(b)) / F.lit(100 + percent) - F.lit(1e-9))
+
+
 def _can_match(percent: int) -> Column:
     """Whether the sets a and b that share an n-gram of their prefixes can be similar enough.
 
@@ -144,17 +163,23 @@ def _can_match(percent: int) -> Column:
     n-gram, what follows it must hold the rest of the overlap. By parts: the sets differ at
     least by the differences of their parts' sizes.
     """
-    needed = F.ceil(F.lit(percent) * (F.col("a.n") + F.col("b.n")) / F.lit(100 + percent) - F.lit(1e-9))
+    needed = _needed("a.n", "b.n", percent)
     return ((100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
             & (F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= needed)
-            & (F.aggregate(F.zip_with("a.parts", "b.parts", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-               <= F.col("a.n") + F.col("b.n") - 2 * needed))
+            & (_least_difference("a.parts", "b.parts") <= F.col("a.n") + F.col("b.n") - 2 * needed))
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.least("a.set_key", "b.set_key").alias("x"), F.greatest("a.set_key", "b.set_key").alias("y")).distinct()
 
 
+def _finely_alike(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those of long sets that their fine parts tell apart."""
+    x, y = (known.select(F.col("set_key").alias(k), F.col("n").alias(f"{k}_n"), F.col("fine").alias(f"{k}_fine")) for k in "xy")
+    apart = _least_difference("x_fine", "y_fine") > F.col("x_n") + F.col("y_n") - 2 * _needed("x_n", "y_n", percent)
+    return pairs.join(x, "x").join(y, "y").where(~F.coalesce(apart, F.lit(False))).select("x", "y")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough. Only the sets of these pairs are shuffled."""
     sets = sets.join(pairs.select(F.explode(F.array("x", "y")).alias("set_key")), "set_key", "left_semi")
@@ -178,16 +203,17 @@ def _links(signed: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
               .select("*", F.min("set_key").over(by_ngram).alias("low"), F.max("set_key").over(by_ngram).alias("high"),
                       F.min(F.struct("place", "set_key")).over(by_ngram)["set_key"].alias("hub"))
               .where("low <> high").drop("low", "high").distinct())
-    about = prefixes.groupBy("set_key").agg(F.first("parts").alias("parts"), F.first("row.digest").alias("digest"))
-    candidates = stored(placed.join(about.drop("digest"), "set_key"))
+    about = prefixes.groupBy("set_key").agg(F.first("parts").alias("parts"), F.first("row.digest").alias("digest"),
+                                            F.first("n").alias("n"), F.first("fine").alias("fine"))
+    candidates = stored(placed.join(about.select("set_key", "parts"), "set_key"))
     same_ngram = (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.set_key") != F.col("b.set_key"))
     shared = stored(candidates.alias("a").join(candidates.alias("b"), same_ngram & _can_match(percent), "left_semi"))
-    wanted = stored(about.join(shared, "set_key", "left_semi").select("digest"))
-    sets = stored(_sets_of(texts, wanted, width))
+    known = stored(about.join(shared, "set_key", "left_semi").select("set_key", "n", "fine", "digest"))
+    sets = stored(_sets_of(texts, known.select("digest"), width))
 
     hubs = shared.where("set_key = hub").drop("hub")
     to_hub = stored(_pairs(shared.alias("a").join(hubs.alias("b"), same_ngram & _can_match(percent))))
-    first = stored(_verified(to_hub, sets, percent))
+    first = stored(_verified(stored(_finely_alike(to_hub, known, percent)), sets, percent))
 
     groups = connected_components(first).withColumnRenamed("node", "set_key")
     grouped = shared.join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key"))
@@ -195,7 +221,7 @@ def _links(signed: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
                    .where("low <> high").select("ngram", "set_key", "n", "place", "parts", "grp"))
     rest = _pairs(apart.alias("a").join(apart.alias("b"), same_ngram & (F.col("a.set_key") < F.col("b.set_key"))
                                         & (F.col("a.grp") != F.col("b.grp")) & _can_match(percent)))
-    return first.unionByName(_verified(stored(rest.join(to_hub, ["x", "y"], "left_anti")), sets, percent))
+    return first.unionByName(_verified(stored(_finely_alike(rest.join(to_hub, ["x", "y"], "left_anti"), known, percent)), sets, percent))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",

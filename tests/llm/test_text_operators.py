@@ -69,6 +69,20 @@ def test_token_files_hold_all_documents_in_order(spark, odd_docs, scratch_dir):
     assert token_files.read_token_files(spark, f"{scratch_dir}/none").count() == 0
 
 
+def all_pairs(texts, width, percent):
+    """The texts' sets of n-grams, and the smallest index that links reach from each."""
+    sets = []
+    for text in texts:
+        words = (text or "").lower().split()
+        sets.append({tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set())
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    return sets, group
+
+
 def test_similar_documents_equal_all_pairs(spark):
     random.seed(3)
     base = [f"w{random.randrange(400)}" for _ in range(60)]
@@ -80,15 +94,7 @@ def test_similar_documents_equal_all_pairs(spark):
         texts += [" ".join(words)] * (1 + k % 3)
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r for r in ngram_join.similar_documents(docs, words=3, percent=70).collect()}
-    sets = []
-    for text in texts:
-        words = (text or "").lower().split()
-        sets.append({tuple(words[k : k + 3]) for k in range(max(1, len(words) - 2))} if words else set())
-    group = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 70 * len(sets[i] | sets[j]):
-                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    sets, group = all_pairs(texts, 3, 70)
     assert [found[k].component_id for k in range(len(texts))] == group
     assert [found[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
     kept = ngram_join.without_similar(docs.unionByName(docs), words=3, percent=70)
@@ -96,6 +102,24 @@ def test_similar_documents_equal_all_pairs(spark):
     assert ngram_join.without_similar(docs.limit(0)).count() == 0
 
 
+def test_long_texts_around_the_threshold(spark):
+    random.seed(4)
+    texts = []
+    for _ in range(3):
+        base = [f"w{random.randrange(90)}" for _ in range(3_000)]
+        # Each change costs up to five n-grams, so some 66 of them reach the threshold.
+        for changes in (0, 62, 66, 70, 74, 400):
+            words = base[:]
+            for at in random.sample(range(3_000), changes):
+                words[at] = f"x{at}"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs).collect()}
+    _, group = all_pairs(texts, 5, 80)
+    assert [found[k] for k in range(len(texts))] == group
+    assert 3 < len(set(group)) < len(texts)
+
+
 def test_surrogates_keep_format_and_identity(spark):
     texts = ["Mr. John Smith, john@corp.com or +1 (017) 555-7713", "+1 017 555 7713, JOHN@CORP.COM, Mr Smith", None, "plain 3.14", "10.1.2.3"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
