@@ -1,14 +1,17 @@
 """Near-duplicate vectors, found in the leaves of a forest of random-projection trees.
 
 Each node of a tree splits its vectors at the median of a random projection, and vectors near
-the median go to both sides. Trees are fitted on a bounded sample and hold every vector.
-Vectors are compared only within leaves; a pair that several leaves share counts in one.
+the median go to both sides: at least those within the gap that the projection typically leaves
+between two vectors just similar enough. A group so dense that most of it would go to both sides
+is not split. Trees are fitted on a bounded sample and hold every vector. Vectors are compared
+only within leaves, large leaves block by block in separate tasks; a pair that several leaves
+share counts in one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,20 +26,30 @@ _BLOCK = 1024
 
 
 class Tree:
-    """A tree of ``depth`` levels; node i has the children 2i + 1 and 2i + 2."""
+    """A tree of ``depth`` levels; node i has the children 2i + 1 and 2i + 2.
 
-    def __init__(self, sample: np.ndarray, depth: int, spill: float, rng: np.random.Generator):
+    Vectors within ``gap`` / 2 of a node's median go to both children, and so does the share
+    ``spill`` on each side of it. ``sizes`` holds the share of the sample in each leaf.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int, spill: float, gap: float, rng: np.random.Generator):
         self.depth = depth
         self.normals = rng.standard_normal((2**depth - 1, sample.shape[1]))
-        self.bounds = np.zeros((2**depth - 1, 2))
+        # Infinite bounds send all vectors to the left child.
+        self.bounds = np.full((2**depth - 1, 2), np.inf)
         inside = {0: np.arange(len(sample))}
         for node in range(2**depth - 1):
             rows = inside.pop(node)
             places = sample[rows] @ self.normals[node]
             if len(rows):
-                self.bounds[node] = np.quantile(places, [0.5 - spill, 0.5 + spill])
+                low, middle, high = np.quantile(places, [0.5 - spill, 0.5, 0.5 + spill])
+                low, high = min(low, middle - gap / 2), max(high, middle + gap / 2)
+                # A split is worth it only if its sides need fewer comparisons than the whole.
+                if np.sum(places <= high) ** 2 + np.sum(places >= low) ** 2 < len(rows) ** 2:
+                    self.bounds[node] = low, high
             inside[2 * node + 1] = rows[places <= self.bounds[node, 1]]
             inside[2 * node + 2] = rows[places >= self.bounds[node, 0]]
+        self.sizes = np.array([len(inside[leaf]) for leaf in range(2**depth - 1, 2 ** (depth + 1) - 1)]) / max(1, len(sample))
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows and the leaves that hold them, a row once for each of its leaves."""
@@ -49,6 +62,15 @@ class Tree:
         return rows, nodes - (2**self.depth - 1)
 
 
+def _members(leaves: Sequence[np.ndarray], before: int) -> dict[int, np.ndarray]:
+    """The rows in each leaf that comes before the leaf ``before``."""
+    flat, rows = np.concatenate(leaves), np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
+    order = np.argsort(flat, kind="stable")
+    order = order[flat[order] < before]
+    names, starts = np.unique(flat[order], return_index=True)
+    return dict(zip(names.tolist(), np.split(rows[order], starts[1:]), strict=False))
+
+
 def _units(vectors: np.ndarray) -> np.ndarray:
     """The vectors in double precision, scaled to length 1."""
     wide = vectors.astype(np.float64)
@@ -62,8 +84,13 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _fit(vectors: DataFrame, trees: int, spill: float, leaf_rows: int, sample_rows: int, seed: int) -> dict[int, list[Tree]]:
-    """A forest for each length of vector, from a sample that the vectors' hashes choose."""
+def _fit(vectors: DataFrame, trees: int, spill: float, gap: float, leaf_rows: int, sample_rows: int,
+         seed: int) -> dict[int, tuple[list[Tree], np.ndarray]]:
+    """A forest for each length of vector, from a sample that the vectors' hashes choose.
+
+    With it comes the number of blocks for each leaf of each tree. Blocks and their number both
+    grow with the root of a leaf's size, so that neither tasks nor copies of vectors get too many.
+    """
     forests = {}
     for length, count in vectors.groupBy(F.size("vector")).count().collect():
         own = vectors.where(F.size("vector") == length)
@@ -72,7 +99,9 @@ def _fit(vectors: DataFrame, trees: int, spill: float, leaf_rows: int, sample_ro
         sample = _units(np.array(chosen.select("vector").limit(sample_rows).toPandas()["vector"].to_list(), np.float64))
         depth = max(0, math.ceil(math.log2(min(count / leaf_rows, max(1, len(sample) / 16)))))
         rng = np.random.default_rng(seed)
-        forests[length] = [Tree(sample, depth, spill, rng) for _ in range(trees)]
+        forest = [Tree(sample, depth, spill, gap, rng) for _ in range(trees)]
+        sizes = np.array([tree.sizes for tree in forest]) * count
+        forests[length] = forest, np.maximum(1, np.sqrt(sizes / leaf_rows)).astype(np.int64)
     return forests
 
 
@@ -95,7 +124,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: str = "v
     distinct = stored(keyed.where("key is not null").groupBy("key").agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")))
     shared = distinct.sparkSession.sparkContext.broadcast(
-        _fit(distinct.select("vector"), trees, spill, leaf_rows, sample_rows, seed))
+        _fit(distinct.select("vector"), trees, spill, math.sqrt(max(0.0, 2 - 2 * threshold)), leaf_rows, sample_rows, seed))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,26 +132,38 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: str = "v
             for length in np.unique(lengths).tolist():
                 own = batch.filter(pa.array(lengths == length))
                 units = _units(own.column("vector").flatten().to_numpy().reshape(-1, length))
-                found = [tree.leaves(units) for tree in shared.value[length]]
+                forest, blocks = shared.value[length]
+                found = [tree.leaves(units) for tree in forest]
                 row = np.concatenate([r for r, _ in found])
                 leaf = np.concatenate([x + (t << 32) for t, (_, x) in enumerate(found)])
                 order = np.lexsort((leaf, row))
                 row, leaf = row[order], leaf[order]
                 ends = np.searchsorted(row, np.arange(own.num_rows + 1)).astype(np.int32)
                 all_leaves = pa.ListArray.from_arrays(pa.array(ends), pa.array(leaf))
+                # A vector meets each block of its leaf once, its own block included.
+                count = blocks[leaf >> 32, leaf & 0xFFFFFFFF]
+                block = own.column("key").to_numpy()[row] % count
+                other = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                row, leaf, block = (np.repeat(x, count) for x in (row, leaf, block))
                 for k in range(0, len(row), 10_000):
-                    at = pa.array(row[k : k + 10_000])
+                    part = slice(k, k + 10_000)
+                    at = pa.array(row[part])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), length)), pa.array(leaf[k : k + 10_000]), own.column("key").take(at),
+                        [pa.array(np.full(len(at), length)), pa.array(leaf[part]), pa.array(np.minimum(block, other)[part]),
+                         pa.array(np.maximum(block, other)[part]), pa.array(block[part]), own.column("key").take(at),
                          own.column("copies").take(at), own.column("vector").take(at), all_leaves.take(at)],
-                        ["length", "leaf", "key", "copies", "vector", "leaves"])
+                        ["length", "leaf", "low", "high", "block", "key", "copies", "vector", "leaves"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """The links of one leaf: for each row how many count here, and a node of its group."""
+        """The links between two blocks of a leaf, or within one: for each row how many count here, and a node of its group."""
+        leaf, low, high = (int(group[c].iloc[0]) for c in ("leaf", "low", "high"))
+        group = group.sort_values("block", kind="stable")
         units = _units(np.stack(group["vector"].to_numpy()))
-        keys, copies, leaf = group["key"].to_numpy(), group["copies"].to_numpy(), int(group["leaf"].iloc[0])
-        earlier = [set(x[x < leaf].tolist()) for x in group["leaves"]]
-        links, lowest = np.zeros(len(units), np.int64), np.arange(len(units))
+        keys, leaves = group["key"].to_numpy(), group["leaves"].to_numpy()
+        copies = group["copies"].to_numpy().astype(np.float64)
+        links, lowest = np.zeros(len(units)), np.arange(len(units))
+        # Rows before ``middle`` are compared with those from it on, or all with each other.
+        middle = int((group["block"] == low).sum()) if low < high else 0
 
         def root(i: int) -> int:
             while lowest[i] != i:
@@ -130,21 +171,38 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: str = "v
                 i = lowest[i]
             return i
 
-        for top in range(0, len(units), _BLOCK):
-            for i, j in zip(*np.nonzero(units[top : top + _BLOCK] @ units.T >= threshold), strict=True):
-                i += top
-                if i < j:
-                    a, b = root(i), root(j)
-                    lowest[max(a, b)] = min(a, b)
-                    if earlier[i].isdisjoint(earlier[j]):
-                        links[i] += copies[j]
-                        links[j] += copies[i]
-        linked = np.array([root(i) for i in range(len(units))])
-        out = pd.DataFrame({"key": keys, "links": links, "other": keys[linked]})
+        def roots(rows: np.ndarray) -> np.ndarray:
+            return np.array([root(i) for i in rows.tolist()], np.int64)
+
+        for top in range(0, middle or len(units), _BLOCK):
+            for left in range(middle or top, len(units), _BLOCK):
+                linked = units[top : min(top + _BLOCK, middle or len(units))] @ units[left : left + _BLOCK].T >= threshold
+                if top == left:
+                    linked = np.triu(linked, 1)
+                rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+                if not len(rows):
+                    continue
+                linked = linked[np.ix_(rows, columns)]
+                rows, columns = rows + top, columns + left
+                ours, theirs = _members(leaves[rows], leaf), _members(leaves[columns], leaf)
+                for earlier in ours.keys() & theirs.keys():
+                    linked[np.ix_(ours[earlier], theirs[earlier])] = False
+                links[rows] += linked @ copies[columns]
+                links[columns] += copies[rows] @ linked
+                while True:
+                    apart = linked & (roots(rows)[:, None] != roots(columns))
+                    joining = np.flatnonzero(apart.any(axis=1))
+                    if not len(joining):
+                        break
+                    for i, j in zip(rows[joining].tolist(), columns[apart[joining].argmax(axis=1)].tolist(), strict=True):
+                        a, b = root(i), root(j)
+                        lowest[max(a, b)] = min(a, b)
+        out = pd.DataFrame({"key": keys, "links": links.astype(np.int64), "other": keys[roots(np.arange(len(units)))]})
         return out[(out["links"] > 0) | (out["key"] != out["other"])]
 
-    columns = "length long, leaf long, key long, copies long, vector array<float>, leaves array<long>"
-    found = stored(distinct.mapInArrow(place, columns).groupBy("length", "leaf")
+    columns = ("length long, leaf long, low long, high long, block long, key long, copies long, vector array<float>, "
+               "leaves array<long>")
+    found = stored(distinct.mapInArrow(place, columns).groupBy("length", "leaf", "low", "high")
                    .applyInPandas(compare, "key long, links long, other long"))
     groups = connected_components(found.select("key", "other")).withColumnRenamed("node", "key")
     named = (distinct.drop("vector").join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")

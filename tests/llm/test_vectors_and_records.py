@@ -41,6 +41,21 @@ def test_vector_links_equal_all_pairs(spark):
     assert projection_forest.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_links_within_a_large_dense_group(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.standard_normal((6000, 64))
+    # Half of the vectors are near copies of one, at cosines around 0.94.
+    vectors[::2] = rng.standard_normal(64) + 0.25 * rng.standard_normal((3000, 64))
+    vectors = vectors.astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r for r in projection_forest.similar_vectors(table, leaf_rows=60).collect()}
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    true = (units @ units.T >= 0.9).sum(axis=1) - 1
+    got = np.array([found[k].n_links for k in range(len(vectors))])
+    assert (got <= true).all() and got.sum() >= 0.999 * true.sum()
+    assert {found[k].component_id for k in range(0, len(vectors), 2)} == {0}
+
+
 def test_derived_records_refer_to_their_source(spark, scratch_dir):
     page = "<html><head><title>A &amp; B</title></head><body><script>x()</script><p>Fish  &amp; chips</p><p>caf&eacute;</body>"
     rows = [("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: x\r\n", page, "sha1:ABC", 7),
