@@ -133,6 +133,31 @@ def test_surrogates_keep_format_and_identity(spark):
     assert surrogates.with_surrogates(docs.limit(0), "key").columns == docs.columns
 
 
+def test_surrogates_replace_whole_names_and_later_mentions(spark):
+    # Made-up people.
+    texts = ["Mr John Smith called. Smith said SMITH's car is John's. Smithy stayed, so did the Smith-led team.",
+             "Mr John Paul Smith-Jones and Mrs O'Neil left; Jones, O'Neil and Paul came back.",
+             "Dr Anna Berg wrote to a@b.org. Berg and Anna waited.", "Frau Prof. Dr. Eva von Stein, dann Stein.",
+             "Smith and Berg are words here, 10.1.2.3", "Господин Иван Петров. Петров ушёл."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = surrogates.with_surrogates(docs, "key", count="n").orderBy("doc_id").collect()
+    a, b, c, d, e, f = [r.text for r in rows]
+    john, smith = a.split()[1:3]
+    assert a == f"Mr {john} {smith} called. {smith} said {smith.upper()}'s car is {john}'s. Smithy stayed, so did the {smith}-led team."
+    paul, jones = b.split()[2], b.split()[3].split("-")[1]
+    neil = b.split()[6]
+    assert b == f"Mr {john} {paul} {smith}-{jones} and Mrs {neil} left; {jones}, {neil} and {paul} came back."
+    anna, berg = c.split()[1:3]
+    assert c.startswith(f"Dr {anna} {berg} wrote to ") and c.endswith(f". {berg} and {anna} waited.") and "a@b.org" not in c
+    eva, stein = d.split()[3], d.split()[5].strip(",")
+    assert d == f"Frau Prof. Dr. {eva} von {stein}, dann {stein}."
+    assert e.startswith("Smith and Berg are words here, ") and [r.n for r in rows][2:5] == [5, 3, 1]
+    ivan, petrov = f.split()[1], f.split()[2].strip(".")
+    assert f == f"Господин {ivan} {petrov}. {petrov} ушёл."
+    new = {john, smith, paul, jones, neil, anna, berg, eva, stein, ivan, petrov}
+    assert len(new) == 11 and not new & set(" ".join(texts).replace(",", " ").replace(".", " ").replace("-", " ").split())
+
+
 def test_surrogates_are_distinct(spark):
     # So many numbers of the shortest kind that first choices collide.
     numbers = [f"{k:03d}-{k % 97:02d}-{k:04d}" for k in range(900)]
