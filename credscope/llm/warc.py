@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style|head|noscript|template)\b.*?</\1\s*>"
-_BLOCKS = (r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav|"
-           r"ol|option|p|pre|section|table|td|th|tr|ul)\b[^>]*>")
+_BLOCK = (r"/?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav|"
+          r"ol|option|p|pre|section|table|td|th|tr|ul)\b")
+_BLOCKS = rf"(?i)<{_BLOCK}[^>]*>"
+#: All other tags. A '<' before anything else, such as a space or a digit, is text.
+_INLINE = rf"(?i)<(?!{_BLOCK})[a-z/!?][^>]*>"
 
 
 def plain_text(page: Column) -> Column:
@@ -27,8 +30,9 @@ def plain_text(page: Column) -> Column:
 
     visible = F.regexp_replace(F.coalesce(page, F.lit("")), _HIDDEN, " ")
     # Single spaces, by far the most frequent white space, are no matches and cost nothing.
-    visible = F.regexp_replace(F.regexp_replace(visible, r"\s{2,}|[\t\n\r\f\x0B]", " "), _BLOCKS, "\n")
-    text = unescape(F.regexp_replace(visible, r"<[^>]*>", ""))
+    visible = F.regexp_replace(visible, r"\s{2,}|[\t\n\r\f\x0B]", " ")
+    # Block tags go last: without them, an unclosed tag would reach into later blocks.
+    text = unescape(F.regexp_replace(F.regexp_replace(visible, _INLINE, ""), _BLOCKS, "\n"))
     return F.btrim(F.regexp_replace(F.regexp_replace(text, r"[ \t]{2,}|\t", " "), r" ?\n\s*", "\n"), F.lit(" \n"))
 
 

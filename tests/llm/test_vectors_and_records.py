@@ -8,6 +8,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from credscope.llm import projection_forest, warc
 from credscope.llm.graphs import connected_components
@@ -56,6 +57,13 @@ def test_links_within_a_large_dense_group(spark):
     assert {found[k].component_id for k in range(0, len(vectors), 2)} == {0}
 
 
+def test_plain_text_keeps_bare_less_than_signs(spark):
+    pages = ["<p>if a < b</p><p>more</p><p>see <a href=x>this</a>, 1 <2", "<div>x <y</div><p>kept</p><p><b>too</b><!doctype x>"]
+    found = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").select(
+        "page_id", warc.plain_text(F.col("html")).alias("text")).orderBy("page_id").collect()
+    assert [r.text for r in found] == ["if a < b\nmore\nsee this, 1 <2", "x\nkept\ntoo"]
+
+
 def test_derived_records_refer_to_their_source(spark, scratch_dir):
     page = "<html><head><title>A &amp; B</title></head><body><script>x()</script><p>Fish  &amp; chips</p><p>caf&eacute;</body>"
     rows = [("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: x\r\n", page, "sha1:ABC", 7),
