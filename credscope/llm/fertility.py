@@ -56,15 +56,23 @@ def _repeated_lines(text: str) -> int:
 
 
 def _entropy(tokens: np.ndarray) -> float:
-    """The mean entropy, in bits, of stretches of tokens; a shorter text is one stretch."""
+    """The mean entropy, in bits, of stretches of tokens; a shorter text is one stretch.
+
+    Tokens left over at the end are measured in the text's last stretch, which counts only for them.
+    """
     size = min(_STRETCH, len(tokens))
     if not size:
         return 0.0
-    rows = np.sort(tokens[: len(tokens) // size * size].reshape(-1, size), axis=1)
+    rest = len(tokens) % size
+    rows, weights = tokens[: len(tokens) - rest].reshape(-1, size), np.full(len(tokens) // size, size)
+    if rest:
+        rows, weights = np.concatenate([rows, tokens[None, -size:]]), np.append(weights, rest)
+    rows = np.sort(rows, axis=1)
     first = np.ones(rows.shape, bool)
     first[:, 1:] = rows[:, 1:] != rows[:, :-1]
-    runs = np.diff(np.append(np.flatnonzero(first.ravel()), rows.size))
-    return float(np.log2(size) - (runs * np.log2(runs)).sum() / rows.size)
+    starts = np.flatnonzero(first.ravel())
+    runs = np.diff(np.append(starts, rows.size))
+    return float(np.log2(size) - (weights[starts // size] * runs * np.log2(runs)).sum() / (size * len(tokens)))
 
 
 @lru_cache(maxsize=1)

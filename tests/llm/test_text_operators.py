@@ -206,6 +206,14 @@ def test_fertility_rejects_misfits(spark):
     assert (found[102].n_repeat_words, found[102].word_chars) == (6, 6)
 
 
+def test_entropy_covers_the_end_of_a_text():
+    varied, junk = np.arange(64), np.full(63, 7)
+    last = -(63 * np.log2(63 / 64) + np.log2(1 / 64)) / 64
+    assert fertility._entropy(np.concatenate([varied, junk])) == pytest.approx((64 * 6 + 63 * last) / 127)
+    assert fertility._entropy(np.concatenate([varied, varied])) == pytest.approx(6)
+    assert fertility._entropy(varied[:8]) == pytest.approx(3)
+
+
 def test_resampling_prefers_the_target(spark):
     random.seed(6)
     good, bad = ["sun", "moon", "star"], ["buy", "now", "cheap"]
