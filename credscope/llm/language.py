@@ -107,18 +107,19 @@ def train_network(labelled: DataFrame, text: str = "text", lang: str = "lang", p
     """A network that knows the languages of ``labelled``; None if no row has a text and a language.
 
     It learns from one window, at a place that the text's hash chooses, of about
-    ``per_language`` texts of each language; this bounds what is gathered.
+    ``per_language`` distinct texts of each language; this bounds what is gathered.
     """
     rows = labelled.select(F.lower(text).cast("binary").alias("bytes"), F.col(lang).alias("lang")).where(
         "length(bytes) > 0 and lang is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("hash", F.xxhash64(F.lit(seed), "bytes"))
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct("hash").alias("n")).collect()}
     if not counts:
         return None
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, per_language / n)])
-    draw = F.pmod(F.xxhash64(F.lit(seed), "bytes"), F.lit(1 << 30)) / (1 << 30)
+    draw = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
     start = F.pmod(F.xxhash64(F.lit(seed + 1), "bytes"), F.greatest(F.lit(1), F.length("bytes") - window + 1)).cast("int")
     chosen = rows.where(draw < shares[F.col("lang")]).select(
-        F.substring("bytes", start + 1, F.lit(window)).alias("bytes"), "lang").orderBy("bytes", "lang")
+        F.substring("bytes", start + 1, F.lit(window)).alias("bytes"), "lang", "hash").distinct().orderBy("hash", "lang")
     sample = chosen.limit(2 * per_language * len(counts)).toArrow()
     network = ByteNetwork(sorted(counts), seed=seed)
     labels = np.searchsorted(network.languages, sample["lang"].to_pylist())

@@ -191,6 +191,15 @@ def test_language_network_on_held_out_texts(spark):
     assert language.train_network(docs.limit(0)) is None
 
 
+def test_language_network_learns_from_distinct_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language.ByteNetwork, "train", lambda self, windows, labels, *rest: seen.append((windows, labels)))
+    rows = [("kato miru", "aa")] * 600 + [(f"sola {k}", "aa") for k in range(20)] + [(f"wolf {k}", "bb") for k in range(20)]
+    language.train_network(spark.createDataFrame(rows, "text string, lang string"), per_language=30)
+    windows, labels = seen[0]
+    assert len(np.unique(windows, axis=0)) == len(windows) == 41 and np.bincount(labels).tolist() == [21, 20]
+
+
 def test_fertility_rejects_misfits(spark):
     random.seed(5)
     words = "the house of water and stone stands near a river where people live and work every day".split()
