@@ -20,8 +20,13 @@ LEAST_SCORE = 0.3
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leaves out documents in no language: without text, without letters, or with a hopeless score."""
+    """Leaves out documents in no language: without text, without letters, or with a hopeless score.
+
+    If no document has a language to learn from, all those with letters stay.
+    """
     network = language.train_network(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, network)
     rows = docs.select(F.struct(*docs.columns).alias("row"), found.alias("found"))
     in_language = (F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_SCORE)

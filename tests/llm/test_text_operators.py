@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from credscope.llm import bpe, fertility, language, mixing, ngram_join, resampling, surrogates, token_files
 
 ODD_TEXTS = [None, "", " ", "\n\n  a", "it's  100%\t\r\nfine", "ab" * 90, "é ü ß 中文 😀 \xa0x", "same text", "same text", " \n" * 70 + "end"]
@@ -200,6 +201,11 @@ def test_language_network_learns_from_distinct_texts(spark, monkeypatch):
     assert len(np.unique(windows, axis=0)) == len(windows) == 41 and np.bincount(labels).tolist() == [21, 20]
 
 
+def test_documents_without_any_known_language_stay(spark):
+    docs = spark.createDataFrame([(0, "some words", None), (1, "12 !", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()] == [0]
+
+
 def test_fertility_rejects_misfits(spark):
     random.seed(5)
     words = "the house of water and stone stands near a river where people live and work every day".split()
