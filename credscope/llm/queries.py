@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credscope.llm import bpe, fertility, language, mixing, ngram_join, projection_forest, resampling, surrogates, token_files
+from credscope.llm import bpe, fertility, filter_audit, language, mixing, ngram_join, projection_forest, ranked_search, resampling, surrogates, token_files, url_filter
 from credscope.session import scratch_dir
 
 
@@ -89,3 +89,29 @@ def private_data_replaced(spark: SparkSession, data_dir: str, key: str = "corpus
     """All documents with surrogates for the personal data in them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.with_surrogates(docs, key, count="n_replaced")
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How five text filters interact on the documents of each language, in every order."""
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
+    flagged = filter_audit.text_filters(docs).join(labels, "doc_id", "left")
+    return filter_audit.filter_interactions(flagged, lost=("good", "toxic"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that resemble each benchmark item most, by their terms."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+#: Which hosts and paths to crawl, until the trees of the address filter know better.
+CRAWL_RULES = (
+    url_filter.Rule("allow", "org"), url_filter.Rule("block", "example.org", "/es/"), url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"), url_filter.Rule("block", "com", "/de/"),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by rule or by likeness to those with a rule."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), CRAWL_RULES).drop("url")
