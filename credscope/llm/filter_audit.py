@@ -9,14 +9,16 @@ they fail, so the orders are worked out on a small table, whatever the corpus si
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import permutations
 from math import factorial
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credscope.llm.tables import stored
-from credscope.llm.term_matrix import row_sums, term_matrix
+from credscope.llm.term_matrix import term_matrix
 
 #: A group of equal texts is joined by broadcast if it holds over one in so many documents.
 #: There are always fewer such groups than this.
@@ -40,18 +42,20 @@ def text_filters(docs: DataFrame, key: str = "doc_id", text: str = "text", min_w
 
     A: under ``min_words`` words. B: distinct words are under ``distinct_percent`` of all. C: over
     ``capital_percent`` of the characters are in A-Z. D: holds any of ``symbols``. E: equals the
-    text of a row with a smaller ``key``. Word counts are the row sums of a sparse matrix, and
-    distinct words its non-zero entries. A null text counts as empty: it fails A, and E if an
+    text of a row with a smaller ``key``. Words are the row sums of a sparse matrix, distinct
+    words its non-zero entries. A null text counts as empty: it fails A, and E if an
     earlier text is empty too. Older columns named like a flag are replaced, repeated rows stay.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     kept = [c for c in docs.columns if c != text and c.upper() not in set("ABCDE")]
+    capitals = F.length(F.regexp_replace(content, "[^A-Z]+", ""))
     prepared = docs.select(
         F.struct(*kept).alias("doc"), F.col(key).alias("key"), F.sha2(content, 256).alias("digest"),
-        (100 * F.regexp_count(content, F.lit("[A-Z]")) > capital_percent * F.length(content)).alias("C"),
-        F.rlike(content, F.lit("[" + "".join(f"\\{s}" for s in symbols) + "]")).alias("D"), content.alias("text"))
+        (100 * capitals > capital_percent * F.length(content)).alias("C"),
+        reduce(or_, [F.contains(content, F.lit(s)) for s in symbols]).alias("D"), content.alias("text"))
     matrix, _ = term_matrix(prepared)
-    measured = stored(row_sums(matrix))
+    measured = stored(matrix.select(
+        "row.*", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_words"), F.size("terms").alias("n_distinct")))
     few_words = F.col("n_words") < min_words
     repetitive = 100 * F.col("n_distinct") < distinct_percent * F.col("n_words")
     return with_repeats(measured, "key", "digest", "E").select("doc.*", few_words.alias("A"), repetitive.alias("B"), "C", "D", "E")

@@ -35,20 +35,16 @@ def equals_sql(spark, found, sql: str, data_dir: str) -> None:
     assert sorted(map(tuple, found.collect())) == sorted(con.execute(sql).fetchall())
 
 
-def test_matrix_holds_every_count(spark):
+@pytest.mark.parametrize("bits", [64, 8])
+def test_matrix_holds_every_count(spark, bits):
     texts = made_up_texts(50, 1)
     docs = spark.createDataFrame([(k, t, k * 2, "x") for k, t in enumerate(texts)], "doc_id long, text string, row int, counts string").repartition(3)
-    matrix, dictionary = term_matrix.term_matrix(docs, shard_bytes=200)
-    assert matrix.count() > 5
+    matrix, dictionary = term_matrix.term_matrix(docs, bits=bits)
     names = {r.term: r.word for r in dictionary.collect()}
     assert len(names) == len(set(names.values())) == len({w for t in texts for w in WORD.findall(t or "")})
-    seen = {}
-    for shard in matrix.collect():
-        for k, row in enumerate(shard.rows):
-            entries = slice(shard.starts[k], shard.starts[k + 1])
-            seen[row.doc_id] = dict(zip([names[t] for t in shard.terms[entries]], shard.counts[entries], strict=True))
-            assert row.row == 2 * row.doc_id and row.counts == "x"
+    seen = {r.row.doc_id: {names[t]: n for t, n in zip(r.terms, r.counts, strict=True)} for r in matrix.collect()}
     assert seen == {k: dict(Counter(WORD.findall(t or ""))) for k, t in enumerate(texts)}
+    assert {tuple(r.row)[1:] for r in matrix.collect()} == {(2 * k, "x") for k in range(len(texts))}
     assert [t.count() for t in term_matrix.term_matrix(docs.limit(0))] == [0, 0]
 
 
