@@ -9,6 +9,7 @@ pieces are encoded in parallel. Decoding joins the bytes of the ids.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -56,8 +57,12 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            encoding = _encoding(ranks.value)
-            return _lists([np.array(encoding.encode_ordinary(t.as_py() or ""), np.int32) for t in texts], pa.int32())
+            encoding, ids, ends = _encoding(ranks.value), array("i"), [0]
+            for text in texts:
+                ids.extend(encoding.encode_ordinary(text.as_py() or ""))
+                ends.append(len(ids))
+            values = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
         return encode(text)
 
@@ -82,13 +87,15 @@ class ByteBpe:
         """
         if out in docs.columns:
             docs = docs.drop(out)
-        rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
+        others = [c for c in docs.columns if c != text]
+        # The text stands beside the other columns, so that it isn't carried along if nobody asks for it.
+        rows = docs.select(F.struct(*(others or [F.lit(0)])).alias("row"), F.col(text).alias("text"))
         is_long = F.coalesce(F.length("text") > self._chunk, F.lit(False))
-        short = rows.where(~is_long).select("row", self.encode_text(F.col("text")).alias("ids"))
-        long = rows.where(is_long).select("row", F.sha2("text", 256).alias("key"), "text")
+        short = rows.where(~is_long).select("row", "text", self.encode_text(F.col("text")).alias("ids"))
+        long = rows.where(is_long).withColumn("key", F.sha2("text", 256))
         ids = self._encode_pieces(self._stitched(long.select("key", "text")))
-        return (short.unionByName(long.select("row", "key").join(ids, "key").select("row", "ids"))
-                .select("row.*", F.col("ids").alias(out)))
+        encoded = short.unionByName(long.join(ids, "key").select("row", "text", "ids"))
+        return encoded.select(*[(F.col("text") if c == text else F.col("row")[c]).alias(c) for c in docs.columns], F.col("ids").alias(out))
 
     def _chunks(self, text: Column) -> Column:
         size, overlap = self._chunk, self._overlap

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from credscope.llm.batches import shingles, slices
+from credscope.llm.batches import frugal, shingles, slices
 from credscope.llm.graphs import connected_components
 from credscope.llm.tables import stored
 
@@ -79,7 +79,7 @@ def _common_ngrams(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray
         if held:
             yield repeated()
 
-    counts = texts.mapInArrow(count, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count"))
+    counts = texts.mapInArrow(frugal(count), "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count"))
     top = counts.orderBy(F.desc("count"), "ngram").limit(COMMON).toArrow()
     ngrams = top["ngram"].to_numpy().view(np.uint64)
     order = np.argsort(ngrams)
@@ -119,7 +119,7 @@ def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
                      pa.array(prefixes, pa.list_(pa.int64()))], ["row", "set_key", "n", "parts", "fine", "prefix"])
 
     row = docs.schema["row"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"row {row}, set_key long, n int, parts array<smallint>, fine array<smallint>, prefix array<long>")
+    return docs.mapInArrow(frugal(sign), f"row {row}, set_key long, n int, parts array<smallint>, fine array<smallint>, prefix array<long>")
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -141,9 +141,9 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                                                                               pa.list_(pa.int64()))], ["set_key", "ngrams"])
 
     # Each task passes a text on once, so that copies don't meet in one place.
-    chosen = (texts.mapInArrow(once, "digest string, text string").join(wanted, "digest", "left_semi")
+    chosen = (texts.mapInArrow(frugal(once), "digest string, text string").join(wanted, "digest", "left_semi")
               .groupBy("digest").agg(F.first("text").alias("text")))
-    return chosen.mapInArrow(build, "set_key long, ngrams array<long>")
+    return chosen.mapInArrow(frugal(build), "set_key long, ngrams array<long>")
 
 
 def _least_difference(a: str, b: str) -> Column:
