@@ -6,6 +6,8 @@ inside whole-stage code generation; nothing is evaluated row by row in Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -128,6 +130,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
+def utc_midnight(day: dt.date) -> Column:
+    """The instant of 00:00 UTC on ``day``, whatever the session time zone."""
+    return F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
+
+
 def strip_country_tag(c: Column | str) -> Column:
     """Removes every literal ' - IN' from a state name."""
     return F.replace(_col(c), F.lit(" - IN"), F.lit(""))

@@ -26,7 +26,7 @@ DROPPED_HEADERS = (
 )
 
 
-def _with_instants(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+def with_instants(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Adds parsed instants; each text column is normalised once, in its own projection.
 
     The normalised text is referenced several times by the parser, so it is
@@ -42,7 +42,7 @@ def _with_instants(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 def parse_fields(df: DataFrame) -> DataFrame:
     """Adds typed registration, completion and last-access instants and percent complete."""
-    staged = _with_instants(df, {"completion_ts": "completion_date",
+    staged = with_instants(df, {"completion_ts": "completion_date",
                                  "last_accessed_ts": "last_accessed_date"})
     return staged.withColumns({
         "registration_ts": day_first_timestamp("registration_date"),
@@ -73,7 +73,7 @@ def clean_export_lines(raw: DataFrame) -> DataFrame:
     Kept columns pass through as their original text, null tokens included.
     """
     kept = [c for c in raw.columns if c not in DROPPED_COLUMNS and c != "exported_at"]
-    parsed = _with_instants(raw, {"_last": "last_accessed_date", "_done": "completion_date"})
+    parsed = with_instants(raw, {"_last": "last_accessed_date", "_done": "completion_date"})
     last = F.coalesce(F.col("_last"), F.col("_done"))
     diff = whole_days_between(day_first_timestamp("registration_date"), last)
     return parsed.select(

@@ -41,7 +41,8 @@ def _vectors(df: DataFrame, features: str = "features") -> DataFrame:
 
 
 def make_estimator(name: str, n_train: int, boost_rounds: int = 100, trees: int = 100,
-                   dims: int = len(FEATURE_ORDER)):
+                   dims: int = len(FEATURE_ORDER), depth: int = 6, rate: float = 0.3,
+                   leaf_rows: int = MIN_LEAF_ROWS):
     """The candidate ``name`` with its fixed settings.
 
     Logistic regression: L2 with C = 1, i.e. regParam = 1 / n on Spark's
@@ -62,20 +63,23 @@ def make_estimator(name: str, n_train: int, boost_rounds: int = 100, trees: int
                                       featureSubsetStrategy=str(per_split), bootstrap=True,
                                       seed=42, **common)
     if name == "boosted_trees":
-        return GBTClassifier(maxIter=boost_rounds, maxDepth=6, stepSize=0.3, maxBins=256,
-                             lossType="logistic", minInstancesPerNode=MIN_LEAF_ROWS, seed=42,
+        return GBTClassifier(maxIter=boost_rounds, maxDepth=depth, stepSize=rate, maxBins=256,
+                             lossType="logistic", minInstancesPerNode=leaf_rows, seed=42,
                              **common)
     raise ValueError(f"unknown model {name!r}")
 
 
 def fit(name: str, train: DataFrame, features: str = "features", boost_rounds: int = 100,
-        trees: int = 100):
-    """Fits candidate ``name`` on rows of (features array, label)."""
+        trees: int = 100, **boosting):
+    """Fits candidate ``name`` on rows of (features array, label).
+
+    ``boosting`` may set the depth, rate and leaf_rows of boosted trees.
+    """
     data = _vectors(train, features).select("_vec", "_label")
     n = data.count()
     data = data.coalesce(max(1, math.ceil(n / ROWS_PER_TASK)))
     dims = len(train.select(features).first()[0])
-    estimator = make_estimator(name, n, boost_rounds, trees, dims)
+    estimator = make_estimator(name, n, boost_rounds, trees, dims, **boosting)
     estimator.setProbabilityCol("_prob").setRawPredictionCol("_raw")
     return estimator.fit(data)
 

@@ -416,9 +416,9 @@ def rank_scored(scored: DataFrame, layout) -> DataFrame:
     return report_layout(rank_for_outreach(add_priority(scored, F.col("probability"))), layout)
 
 
-def score_cleaned_lines(cleaned: DataFrame, codes: DataFrame, model,
-                        training_median: float | None = None) -> DataFrame:
-    """Cleaned export lines to the ranked outreach list, batch layout.
+def score_cleaned_learners(cleaned: DataFrame, codes: DataFrame, model,
+                           training_median: float | None = None) -> DataFrame:
+    """The learners of cleaned export lines with their probability of earning a credential.
 
     Days missing after the roll-up are filled with this batch's own median
     (0 when no learner has days), or with ``training_median`` when given, so
@@ -426,14 +426,19 @@ def score_cleaned_lines(cleaned: DataFrame, codes: DataFrame, model,
     """
     from credscope.operators.cleaning import cleaned_learner_lines
     from credscope.operators.imputation import exact_median, impute
-    from credscope.operators.reporting import BATCH_LAYOUT
     from credscope.operators.rollup import clean_categories, learner_rollup
 
     rolled = materialize(clean_categories(learner_rollup(cleaned_learner_lines(cleaned))))
     median = (F.lit(float(training_median)) if training_median is not None
               else exact_median(rolled, "max_days"))
     learners = impute(rolled, "max_days", "time_on_platform", median)
-    return rank_scored(score_learners(learners, codes, model), BATCH_LAYOUT)
+    return score_learners(learners, codes, model)
+
+
+def score_cleaned_lines(cleaned: DataFrame, codes: DataFrame, model, training_median: float | None = None) -> DataFrame:
+    """Cleaned export lines to the ranked outreach list, batch layout."""
+    from credscope.operators.reporting import BATCH_LAYOUT
+    return rank_scored(score_cleaned_learners(cleaned, codes, model, training_median), BATCH_LAYOUT)
 
 
 def score_cleaned_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ and returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +49,10 @@ def parse_transcript_fields(spark: SparkSession, data_dir: str) -> DataFrame:
                         "last_accessed_ts", F.col("percent").alias("percent_complete"))
 
 
-def transcript_lines_with_days(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
+def transcript_lines_with_days(spark: SparkSession, data_dir: str, extra=(), exported_before: dt.date | None = None) -> DataFrame:
     cols = ("learner_id", "activity_id", "registration_date", "completion_date",
             "last_accessed_date", "percent_complete", *CATEGORY_COLUMNS, *extra)
-    return activity_days(read_transcripts(spark, data_dir, cols))
+    return activity_days(read_transcripts(spark, data_dir, cols, exported_before))
 
 
 def transcript_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ columns and filters reach the Parquet reader.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credscope.functions.text import null_token
+from credscope.functions.text import null_token, utc_midnight
 
 ORDER_COLUMNS = ("source_file", "line_no")
 
@@ -114,10 +115,16 @@ def with_null_tokens(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def read_transcripts(spark: SparkSession, data_dir: str,
-                     columns: Iterable[str] = TRANSCRIPT_TEXT_COLUMNS) -> DataFrame:
-    """Transcript lines with their input position and the null tokens turned into nulls."""
+                     columns: Iterable[str] = TRANSCRIPT_TEXT_COLUMNS,
+                     exported_before: dt.date | None = None) -> DataFrame:
+    """Transcript lines with their input position and the null tokens turned into nulls.
+
+    With ``exported_before``, only those exported before 00:00 UTC on that day.
+    """
     cols = list(columns)
     df = read_table(spark, data_dir, "transcript_rows")
+    if exported_before:
+        df = df.where(F.col("exported_at") < utc_midnight(exported_before))
     require_columns(df, [*ORDER_COLUMNS, *cols])
     return with_null_tokens(df.select(*ORDER_COLUMNS, *cols), cols)
 
@@ -147,26 +154,3 @@ def union_reports(frames: Iterable[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-def read_csv_exports(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Headered CSV exports as transcript lines: display names mapped, every value text.
-
-    Each file is read on its own, so files with different column orders align
-    by header name. ``source_file`` is the file name and ``line_no`` the
-    1-based data line, taken from the position of each row in its file.
-    Unknown header names pass through unchanged.
-    """
-    frames = []
-    for path in sorted(paths):
-        df = (spark.read.option("header", True).option("escape", '"')
-              .option("inferSchema", False).csv(path))
-        renamed = df.select(*[F.col(f"`{c}`").alias(HEADER_COLUMNS.get(c, c)) for c in df.columns],
-                            F.col("_metadata.file_name").alias("source_file"),
-                            F.col("_metadata.file_block_start").alias("_block"),
-                            F.monotonically_increasing_id().alias("_seq"))
-        frames.append(renamed)
-    lines = union_reports(frames)
-    order = Window.partitionBy("source_file").orderBy("_block", "_seq")
-    return lines.withColumn("line_no", F.row_number().over(order).cast("long")).drop(
-        "_block", "_seq")

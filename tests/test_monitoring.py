@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from credscope.plans.modelling import input_version
 from credscope.plans.monitoring import learner_activity_by_month, unreadable_value_report
 
 
@@ -28,12 +27,3 @@ def test_delivery_reports(spark, scratch_dir):
     assert report["m.csv", "registration_date"] == (4, 3, "pending")
     assert report["m.csv", "percent_complete"] == (4, 3, "50%")
     assert report["m.csv", "last_accessed_date"] == report["a.csv", "percent_complete"] == (0, 0, None)
-
-
-def test_changed_input_files_are_noticed(spark, scratch_dir):
-    for name in ("transcript_rows", "credential_awards"):
-        spark.range(5).write.parquet(f"{scratch_dir}/{name}.parquet")
-    before = input_version(spark, scratch_dir)
-    assert input_version(spark, scratch_dir) == before
-    spark.range(6).write.mode("overwrite").parquet(f"{scratch_dir}/transcript_rows.parquet")
-    assert input_version(spark, scratch_dir) != before

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from credscope.sources.tables import MissingColumnsError, read_csv_exports, require_columns
+import csv
+import io
+import random
+
+from credscope.functions.text import NULL_TOKENS
+from credscope.plans.cleaning import clean_lines
+from credscope.sources.csv_exports import read_csv_exports
+from credscope.sources.tables import MissingColumnsError, require_columns
 
 # Two made-up exports with different column orders; the second lacks State.
 A = """Learner - ID,Learner - Name,Learning activity - ID,State
@@ -24,10 +31,37 @@ def test_csv_exports_align_by_header(spark, scratch_dir):
     rows = sorted((r["source_file"], r["line_no"], r["learner_id"], r["activity_id"], r["state"])
                   for r in df.collect())
     assert rows == [("a.csv", 1, "1", "A", "Kerala - IN"), ("a.csv", 2, "1", "A", "Delhi - IN"),
-                    ("a.csv", 3, "2", "B", "NA"), ("b.csv", 1, "2", "C", None),
+                    ("a.csv", 3, "2", "B", None), ("b.csv", 1, "2", "C", None),
                     ("b.csv", 2, "4", "D", None)]
 
 
+def test_records_survive_any_split(spark, scratch_dir):
+    random.seed(3)
+    pieces = ["a", ",", '"', "\n", "\r\n", "\\", " ", "é", "007", "#", "NA", "x" * 30]
+    headers = [["Learner - ID", "State", "My, own"], ["State", "Extra \"one\"", "Learner - ID"]]
+    expected = set()
+    for k, end in enumerate(["\n", "\r\n"]):
+        # Made-up fields, so that every kind of break and quote falls on the edge of some split.
+        rows = [["".join(random.choices(pieces, k=random.randrange(5))) for _ in range(3)] for _ in range(300)]
+        text = io.StringIO()
+        csv.writer(text, lineterminator=end, quoting=csv.QUOTE_ALL if k else csv.QUOTE_MINIMAL).writerows([headers[k], *rows])
+        with open(f"{scratch_dir}/{k}.csv", "w", newline="", encoding="utf-8") as file:
+            file.write("\ufeff" * k + text.getvalue())
+        for number, row in enumerate(rows, 1):
+            named = dict(zip(headers[k], [None if v in NULL_TOKENS else v for v in row], strict=True))
+            expected.add((f"{k}.csv", number, *[named.get(h) for h in ("Learner - ID", "State", "My, own", 'Extra "one"')]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("97", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found = read_csv_exports(spark, scratch_dir)
+            rows = [tuple(r) for r in found.select("source_file", "line_no", "learner_id", "state", "`My, own`", '`Extra "one"`').collect()]
+            assert len(rows) == 600 and set(rows) == expected
+            assert clean_lines(found).count() == 600
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_missing_columns_are_named(spark):
     df = spark.createDataFrame([("x",)], "learner_name string")
     try:
