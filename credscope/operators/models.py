@@ -51,7 +51,8 @@ def make_estimator(name: str, n_train: int, boost_rounds: int = 100, trees: int
     Boosting: log loss, depth 6, step 0.3. Second-order boosting requires a
     child's hessian sum, p(1 - p) per row, to reach 1; once rows are well
     fitted that takes some 10 to 20 rows, so first-order MLlib trees get a
-    minimum of 16 rows per leaf in its place.
+    minimum of 16 rows per leaf in its place. ``credscope.operators.tuning``
+    raises it where validation asks for more.
     """
     common = dict(featuresCol="_vec", labelCol="_label", predictionCol="_pred")
     if name == "logistic_regression":

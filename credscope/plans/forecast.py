@@ -14,6 +14,7 @@ from credscope.operators.evaluation import compare_models
 from credscope.operators.models import fit, predict
 from credscope.operators.rollup import learner_rollup
 from credscope.operators.sampling import class_counts, smote, stratified_split
+from credscope.operators.tuning import choose_leaf_rows
 from credscope.plans.modelling import TrainingRun
 from credscope.plans.preparation import labelled_learners, transcript_lines_with_days
 from credscope.session import materialize, side_by_side, stored
@@ -56,7 +57,8 @@ def backtest_credential_forecast(spark: SparkSession, data_dir: str, trained_at:
                                  boost_rounds: int = 100) -> DataFrame:
     """Chances of a first credential after ``scored_at``, by a model of what was known at ``trained_at``.
 
-    The rarer class is oversampled if it has enough learners for that.
+    The rarer class is oversampled if it has enough learners for that. As first credentials are
+    few, three folds validate the size of leaves.
     """
     train = stored(snapshot(spark, data_dir, trained_at))
     codes = stored(fit_category_codes(train))
@@ -65,15 +67,16 @@ def backtest_credential_forecast(spark: SparkSession, data_dir: str, trained_at:
     if len(counts) < 2:
         raise ValueError(f"learners of one class only are known at {trained_at}: {counts}")
     balanced = materialize(smote(vectors, _NEIGHBOURS)) if min(counts.values()) > _NEIGHBOURS else vectors
-    model = fit("boosted_trees", balanced, boost_rounds=boost_rounds)
+    leaf_rows = choose_leaf_rows(vectors, folds=3, validated=3, boost_rounds=boost_rounds)
+    model = fit("boosted_trees", balanced, boost_rounds=boost_rounds, leaf_rows=leaf_rows)
     scored = predict(model, feature_vectors(stored(snapshot(spark, data_dir, scored_at)), codes))
     return scored.select("learner_id", F.col("label").cast("int").alias("label"), "probability", "prediction")
 
 
-def tune_boosted_trees(vectors: DataFrame, settings=SETTINGS, boost_rounds: int = 100) -> DataFrame:
+def tune_boosted_trees(vectors: DataFrame, settings=SETTINGS, **others) -> DataFrame:
     """The exact ROC AUC of each (depth, rate) on validating learners, and that of the best on the hold-out.
 
-    A fifth of the training learners validates; the hold-out is scored once, by the chosen
+    ``others`` are settings that all models share. A fifth of the training learners validates; the hold-out is scored once, by the chosen
     setting refitted on all training learners, and takes no part in the choice.
     """
     split = materialize(stratified_split(vectors))
@@ -82,7 +85,7 @@ def tune_boosted_trees(vectors: DataFrame, settings=SETTINGS, boost_rounds: int
     fitting = materialize(smote(inner.where("not is_test").drop("is_test"), _NEIGHBOURS))
 
     def auc(rows: DataFrame, seen: DataFrame, depth: int, rate: float) -> float:
-        model = fit("boosted_trees", rows, boost_rounds=boost_rounds, depth=depth, rate=rate)
+        model = fit("boosted_trees", rows, depth=depth, rate=rate, **others)
         return compare_models(predict(model, seen).withColumn("model", F.lit("boosted_trees")), "model").first()["roc_auc"]
 
     scores = side_by_side([partial(auc, fitting, inner.where("is_test"), *s) for s in settings])
@@ -94,4 +97,5 @@ def tune_boosted_trees(vectors: DataFrame, settings=SETTINGS, boost_rounds: int
 
 def tune_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chooses the boosted model's depth and rate on training learners alone, then tests the choice once."""
-    return tune_boosted_trees(TrainingRun(spark, data_dir).vectors)
+    run = TrainingRun(spark, data_dir)
+    return tune_boosted_trees(run.vectors, **run.settings("boosted_trees"))

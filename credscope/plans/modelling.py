@@ -26,6 +26,7 @@ from credscope.operators.sampling import (
     approx_neighbours, minority_label, nearest_neighbours, smote, stratified_folds as folds_of,
     stratified_split,
 )
+from credscope.operators.tuning import choose_leaf_rows
 from credscope.plans.preparation import prepare_learner_table
 from credscope.session import materialize, scratch_dir, side_by_side, stored
 from credscope.sources.tables import read_table
@@ -62,16 +63,27 @@ class TrainingRun:
         """The oversampled training rows and the hold-out rows."""
         return split_and_oversample(self.vectors)
 
+    @cached_property
+    def leaf_rows(self) -> int:
+        """The boosted trees' least rows in a leaf, by validation among the training learners."""
+        train = self.parts[0].where(~F.col("synthetic")).drop("synthetic")
+        return choose_leaf_rows(train, boost_rounds=self.boost_rounds)
+
+    def settings(self, name: str) -> dict[str, int]:
+        """What ``fit`` needs to know to fit the candidate ``name`` as this run does."""
+        chosen = {"leaf_rows": self.leaf_rows} if name == "boosted_trees" else {}
+        return {"boost_rounds": self.boost_rounds, **chosen}
+
     def fitted(self, *names: str) -> list[tuple]:
         """(model, hold-out predictions) of each named candidate, fitted side by side if new."""
         over, test = self.parts
 
-        def candidate(name: str) -> tuple:
-            model, pred = holdout_predictions(name, over, test, self.boost_rounds)
+        def candidate(name: str, settings: dict[str, int]) -> tuple:
+            model, pred = holdout_predictions(name, over, test, **settings)
             return model, materialize(pred.withColumn("model", F.lit(name)))
 
         new = [name for name in names if name not in self._fitted]
-        self._fitted |= zip(new, side_by_side([partial(candidate, name) for name in new]))
+        self._fitted |= zip(new, side_by_side([partial(candidate, name, self.settings(name)) for name in new]))
         return [self._fitted[name] for name in names]
 
     @cached_property
@@ -116,8 +128,8 @@ def split_and_oversample(vectors: DataFrame, names=FEATURE_ORDER) -> tuple[DataF
     return materialize(smote(train, integer_dims=_integer_dims(names))), test
 
 
-def holdout_predictions(name: str, over: DataFrame, test: DataFrame, boost_rounds: int = 100):
-    model = fit(name, over, boost_rounds=boost_rounds)
+def holdout_predictions(name: str, over: DataFrame, test: DataFrame, **settings):
+    model = fit(name, over, **settings)
     pred = predict(model, test).select("learner_id", F.col("label").cast("int").alias("label"),
                                        "probability", F.col("prediction").cast("int"))
     return model, pred
@@ -206,8 +218,8 @@ def model_classification_report(spark: SparkSession, data_dir: str) -> DataFrame
     return classification_report(predictions).drop("model")
 
 
-def cross_validate(vectors: DataFrame, name: str, k: int = 5, boost_rounds: int = 100,
-                   resample: str = "inside") -> DataFrame:
+def cross_validate(vectors: DataFrame, name: str, k: int = 5, resample: str = "inside",
+                   **settings) -> DataFrame:
     """Refits ``name`` on k stratified folds and scores each held-out fold.
 
     ``resample="inside"`` oversamples each training part only. ``"before"``
@@ -227,7 +239,7 @@ def cross_validate(vectors: DataFrame, name: str, k: int = 5, boost_rounds: int
         test = folded.where(F.col("fold") == f).drop("fold")
         over = (materialize(smote(train, integer_dims=dims)) if resample == "inside"
                 else train.withColumn("synthetic", F.lit(False)))
-        model = fit(name, over, boost_rounds=boost_rounds)
+        model = fit(name, over, **settings)
         pred = predict(model, test).withColumn("model", F.lit(name))
         return materialize(binary_metrics(pred, "model").select(
             F.lit(f).alias("fold"), "f1",
@@ -243,7 +255,7 @@ def cross_validate(vectors: DataFrame, name: str, k: int = 5, boost_rounds: int
 def cross_validate_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 of the selected model on five stratified folds, with mean and population std."""
     run = TrainingRun(spark, data_dir)
-    return cross_validate(run.vectors, run.best)
+    return cross_validate(run.vectors, run.best, **run.settings(run.best))
 
 
 def run_training(run: TrainingRun, out_dir: str | None = None) -> DataFrame:
@@ -252,7 +264,7 @@ def run_training(run: TrainingRun, out_dir: str | None = None) -> DataFrame:
     With ``out_dir``, the comparison table (unrounded) is written to
     ``out_dir/comparison`` and the bundle to ``out_dir/bundle``, both new folders.
     """
-    cv = cross_validate(run.vectors, run.best, boost_rounds=run.boost_rounds)
+    cv = cross_validate(run.vectors, run.best, **run.settings(run.best))
     stats = cv.agg(F.first("f1_mean").alias("m"), F.first("f1_std").alias("s"))
     table = materialize(run.comparison.select(
         "model", "accuracy", "precision", "recall", "f1", "roc_auc",
@@ -328,12 +340,11 @@ def score_with_reloaded_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- feature diagnostics ----------------------------------------------------
 
-def evaluate_subset(vectors: DataFrame, names, boost_rounds: int = 100,
-                    model: str = "boosted_trees") -> DataFrame:
+def evaluate_subset(vectors: DataFrame, names, model: str = "boosted_trees", **settings) -> DataFrame:
     """Split, oversample in the subset's space, fit ``model``; F1 and ROC AUC."""
     sub = _subset(vectors, names)
     over, test = split_and_oversample(sub, names)
-    _, pred = holdout_predictions(model, over, test, boost_rounds)
+    _, pred = holdout_predictions(model, over, test, **settings)
     pred = pred.withColumn("model", F.lit(",".join(names)))
     return compare_models(pred, "model").select(F.col("model").alias("features"), "f1", "roc_auc")
 
@@ -341,7 +352,8 @@ def evaluate_subset(vectors: DataFrame, names, boost_rounds: int = 100,
 def evaluate_feature_subset(spark: SparkSession, data_dir: str,
                             names=SUBSET_EXAMPLE) -> DataFrame:
     """Boosted-tree F1 and ROC AUC using only the features ``names``."""
-    return evaluate_subset(TrainingRun(spark, data_dir).vectors, list(names))
+    run = TrainingRun(spark, data_dir)
+    return evaluate_subset(run.vectors, list(names), **run.settings("boosted_trees"))
 
 
 def diagnose_feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,7 +364,7 @@ def diagnose_feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_reliance(run: TrainingRun) -> DataFrame:
     """How F1 and ROC AUC of the boosted trees change with the features they may use."""
     vectors = run.vectors
-    run.parts  # computed before the jobs below ask for it from several threads
+    settings = run.settings("boosted_trees")  # computed before the jobs below ask for it from several threads
     sets = {f"without_{DIAGNOSED_FEATURE}": [f for f in FEATURE_ORDER if f != DIAGNOSED_FEATURE]}
     sets |= {f: [f] for f in FEATURE_ORDER}
 
@@ -364,7 +376,7 @@ def feature_reliance(run: TrainingRun) -> DataFrame:
         return materialize(evaluate().select(F.lit(feature_set).alias("feature_set"), "f1", "roc_auc"))
 
     jobs = [partial(scores, "all", all_features)]
-    jobs += [partial(scores, label, partial(evaluate_subset, vectors, names, run.boost_rounds))
+    jobs += [partial(scores, label, partial(evaluate_subset, vectors, names, **settings))
              for label, names in sets.items()]
     parts = reduce(DataFrame.unionByName, side_by_side(jobs))
     base = parts.where(F.col("feature_set") == "all").select("f1").scalar()
