@@ -14,7 +14,6 @@ from credscope.operators.evaluation import compare_models
 from credscope.operators.models import fit, predict
 from credscope.operators.rollup import learner_rollup
 from credscope.operators.sampling import class_counts, smote, stratified_split
-from credscope.operators.tuning import choose_leaf_rows
 from credscope.plans.modelling import TrainingRun
 from credscope.plans.preparation import labelled_learners, transcript_lines_with_days
 from credscope.session import materialize, side_by_side, stored
@@ -57,8 +56,8 @@ def backtest_credential_forecast(spark: SparkSession, data_dir: str, trained_at:
                                  boost_rounds: int = 100) -> DataFrame:
     """Chances of a first credential after ``scored_at``, by a model of what was known at ``trained_at``.
 
-    The rarer class is oversampled if it has enough learners for that. As first credentials are
-    few, three folds validate the size of leaves.
+    The rarer class is oversampled if it has enough learners for that. First credentials are too
+    few for validation to tell leaf sizes apart, so the trees keep their default.
     """
     train = stored(snapshot(spark, data_dir, trained_at))
     codes = stored(fit_category_codes(train))
@@ -67,8 +66,7 @@ def backtest_credential_forecast(spark: SparkSession, data_dir: str, trained_at:
     if len(counts) < 2:
         raise ValueError(f"learners of one class only are known at {trained_at}: {counts}")
     balanced = materialize(smote(vectors, _NEIGHBOURS)) if min(counts.values()) > _NEIGHBOURS else vectors
-    leaf_rows = choose_leaf_rows(vectors, folds=3, validated=3, boost_rounds=boost_rounds)
-    model = fit("boosted_trees", balanced, boost_rounds=boost_rounds, leaf_rows=leaf_rows)
+    model = fit("boosted_trees", balanced, boost_rounds=boost_rounds)
     scored = predict(model, feature_vectors(stored(snapshot(spark, data_dir, scored_at)), codes))
     return scored.select("learner_id", F.col("label").cast("int").alias("label"), "probability", "prediction")
 
