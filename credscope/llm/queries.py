@@ -64,7 +64,7 @@ def target_like_documents(spark: SparkSession, data_dir: str, target_rows: int =
     """Samples documents that resemble those labelled as good.
 
     The model of good text learns from ``target_rows`` labelled documents at most; the sample
-    is the share of all documents that good ones have among the labelled.
+    is the share of all documents with words that good ones have among the labelled.
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").where("quality is not null and doc_id is not null")

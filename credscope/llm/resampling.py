@@ -47,15 +47,15 @@ def count_grams(texts: DataFrame, buckets: int) -> np.ndarray:
 
 def importance_resample(docs: DataFrame, target: DataFrame, share: float, text: str = "text", buckets: int = 10_000,
                         seed: int = 0) -> DataFrame:
-    """Samples ``share`` of ``docs`` by how much more likely ``target`` makes their texts.
+    """Samples ``share`` of the ``docs`` with words by how much more likely ``target`` makes their texts.
 
     ``target`` is a table of one column of texts. Returns the rows of ``docs`` as the column
     ``row`` with log_weight, noisy_weight (with Gumbel noise that depends on the row's values
     and ``seed``) and kept, true for the largest ones. Rows with equal values have equal
     noise and are kept or left together.
 
-    A null or empty text has the log weight 0. Without any target text all weights differ
-    by length alone. An empty table gives an empty one.
+    A text that is null or has no word is like no target: its weights are null and it is never
+    kept. Without any target text all weights differ by length alone. An empty table gives an empty one.
     """
     raw = count_grams(docs.select(text), buckets) + 1.0
     wanted = count_grams(target, buckets) + 1.0
@@ -66,13 +66,16 @@ def importance_resample(docs: DataFrame, target: DataFrame, share: float, text:
         out = []
         for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
             grams, owner = _grams(part.column("text"), buckets)
-            out.append(np.bincount(owner, ratio.value[grams], minlength=part.num_rows))
-        return pa.array(np.concatenate(out) if out else np.zeros(0), pa.float64())
+            weights = np.bincount(owner, ratio.value[grams], minlength=part.num_rows)
+            out.append(pa.array(weights, pa.float64(), mask=np.bincount(owner, minlength=part.num_rows) == 0))
+        return pa.concat_arrays(out) if out else pa.array([], pa.float64())
 
     uniform = (F.pmod(F.xxhash64(F.lit(seed), *docs.columns), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = docs.select(F.struct(*docs.columns).alias("row"), weigh(F.col(text)).alias("log_weight"),
                           (-F.log(-F.log(uniform))).alias("noise"))
     noisy = weighed.select("row", "log_weight", (F.col("log_weight") + F.col("noise")).alias("noisy_weight"))
-    ranked = global_rank(noisy.select("noisy_weight"), [F.desc("noisy_weight")], out="place")
-    last = ranked.where(F.col("place") == round(share * docs.count())).first()
-    return noisy.withColumn("kept", F.col("noisy_weight") >= (last["noisy_weight"] if last else float("inf")))
+    ranked = global_rank(noisy.select("noisy_weight").where("noisy_weight is not null"), [F.desc("noisy_weight")], out="place")
+    with_words = docs.where(F.col(text).rlike(r"[^\x20\x09-\x0D]")).count()
+    last = ranked.where(F.col("place") == round(share * with_words)).first()
+    least = last["noisy_weight"] if last else float("inf")
+    return noisy.withColumn("kept", F.coalesce(F.col("noisy_weight") >= least, F.lit(False)))

@@ -232,9 +232,33 @@ def test_entropy_covers_the_end_of_a_text():
 def test_resampling_prefers_the_target(spark):
     random.seed(6)
     good, bad = ["sun", "moon", "star"], ["buy", "now", "cheap"]
-    rows = [(k, " ".join(random.choices(good if k % 2 else bad, k=40))) for k in range(200)] + [(500, None)]
+    rows = [(k, " ".join(random.choices(good if k % 2 else bad, k=40))) for k in range(200)] + [(500, None), (501, ""), (502, " \n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     target = docs.where("doc_id % 2 = 1 and doc_id < 60").select("text")
     found = resampling.importance_resample(docs, target, share=0.45).collect()
     kept = [r.row.doc_id for r in found if r.kept]
-    assert len(found) == 201 and len(kept) == 90 and all(k % 2 for k in kept if k < 500)
+    assert len(found) == 203 and len(kept) == 90 and all(k % 2 and k < 500 for k in kept)
+    # Only texts without words have no weight, whatever is sampled.
+    assert {r.row.doc_id for r in found if r.log_weight is None} == {500, 501, 502}
+    everything = resampling.importance_resample(docs, target, share=1.0)
+    assert everything.where("kept").count() == 200
+    assert resampling.importance_resample(docs.limit(0), target, share=1.0).count() == 0
+
+
+def test_weights_equal_those_of_plain_counts(spark):
+    # Made-up texts; so many buckets that no two n-grams share one.
+    texts, wanted = ["a b a", "b c", "a", "a"], ["a b", "c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    buckets = 1 << 16
+
+    def grams(text: str) -> list[tuple]:
+        words = text.split()
+        return [*zip(words), *zip(words, words[1:])]
+
+    def log_share(gram: tuple, corpus: list[str]) -> float:
+        found = [g for t in corpus for g in grams(t)]
+        return np.log((found.count(gram) + 1) / (len(found) + buckets))
+
+    rows = resampling.importance_resample(docs, spark.createDataFrame([(t,) for t in wanted], "text string"), 0.5, buckets=buckets).collect()
+    for r in rows:
+        assert r.log_weight == pytest.approx(sum(log_share(g, wanted) - log_share(g, texts) for g in grams(r.row.text)))
