@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from credscope.operators.evaluation import roc_auc
-from credscope.operators.models import fit, load_bundle, predict, save_bundle
+from credscope.operators.models import fit, fitting_tasks, load_bundle, predict, save_bundle
 from credscope.plans import modelling
 
 
@@ -26,6 +26,13 @@ def test_every_candidate_clears_the_auc_floor(selection):
     assert selection.best == best["model"]
 
 
+def test_fitting_makes_no_more_tasks_than_cores_unless_memory_asks_for_them():
+    assert fitting_tasks(0, 12) == fitting_tasks(20_000, 12) == 1
+    assert fitting_tasks(50_000, 12) == 3
+    assert fitting_tasks(2_000_000, 12) == 12
+    assert fitting_tasks(50_000_000, 12) == 50
+
+
 def test_predictions_agree_with_probabilities(selection):
     pred = predict(selection.model, selection.vectors).collect()
     assert all(0.0 <= r["probability"] <= 1.0 for r in pred)
